@@ -76,7 +76,7 @@ def event_time(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """Date of ``YYYY-MM-DD`` text, else NULL (other layouts are NULL)."""
     s = _col(text)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def utf8_text(data: Column | str) -> Column:
