@@ -56,6 +56,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -143,6 +148,50 @@ class TableStore:
             return self.spark.read.parquet(self.latest(table))
         return self.spark.read.parquet(self.path(table))
 
+    # per-batch tables --------------------------------------------------------
+    BATCH_PREFIX = "b-"
+    PUBLISHED = "_published"
+
+    def published_batches(self, table: str) -> dict[int, str]:
+        """The published folder of every micro-batch of a per-batch table."""
+        base = self.path(table)
+        found: dict[int, str] = {}
+        for name in list_dir(self.spark, base):
+            if not name.startswith(self.BATCH_PREFIX):
+                continue
+            batch_id = int(name[len(self.BATCH_PREFIX):].split("-", 1)[0])
+            if batch_id not in found and path_exists(self.spark, f"{base}/{name}/{self.PUBLISHED}"):
+                found[batch_id] = f"{base}/{name}"
+        return found
+
+    def publish_batch(self, df: DataFrame, table: str, batch_id: int,
+                      partition_by: tuple[str, ...] = (), note: str = "") -> str | None:
+        """Write one micro-batch's rows exactly once.
+
+        The rows go to a new folder that is published by a marker written
+        last. A replayed batch whose folder is already published writes
+        nothing, and an unpublished folder left by a failed attempt is never
+        read, so the table holds every batch once without deleting anything.
+        """
+        if batch_id in self.published_batches(table):
+            return None
+        target = f"{self.path(table)}/{self.BATCH_PREFIX}{batch_id:012d}-{new_run_id()}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        write_text(self.spark, f"{target}/{self.PUBLISHED}", note)
+        return target
+
+    def read_batches(self, table: str, schema=None) -> DataFrame:
+        """All published micro-batches of a per-batch table."""
+        paths = [p for _, p in sorted(self.published_batches(table).items())]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {table!r} has no published batch in {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
     # append tables ---------------------------------------------------------
     def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
         writer = df.write.mode("append")
