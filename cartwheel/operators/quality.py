@@ -10,6 +10,7 @@ in batch and in streaming queries alike.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, functions as F
 DROP = "drop"
 WARN = "warn"
 
+# Observation names must be unique within one plan.
+_OBSERVATION_IDS = itertools.count()
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,7 +64,7 @@ def expect_or_warn(df: DataFrame, rules, name: str = "warnings") -> tuple[DataFr
     Returns the observed DataFrame and the ``Observation`` whose ``get``
     holds ``{rule name: violations}`` once an action has run.
     """
-    observation = Observation(name)
+    observation = Observation(f"{name}_{next(_OBSERVATION_IDS)}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), *violation_metrics(rules))
     return observed, observation
 
