@@ -116,14 +116,13 @@ def spread_for_write(df: DataFrame, partition_by: list[str], rows_per_file: int
     Each partition value gets ``ceil(rows / rows_per_file)`` slots and rows
     are spread over the slots by a hash of ``key`` (or of the whole row), so
     a large partition value is written by several tasks in parallel and a
-    small one by a single task into a single file. Slots share tasks when
-    there are more slots than shuffle partitions. The per-value counts are
-    one row per partition value.
+    small one by a single task into a single file. The slots are hashed onto
+    ``spark.sql.shuffle.partitions`` tasks; the per-value counts are one row
+    per partition value. Pair it with ``maxRecordsPerFile`` as a hard cap.
     """
     counts = df.groupBy(*partition_by).agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)), F.lit(1)).cast("int").alias("__slots"))
-    total = counts.agg(F.sum("__slots")).first()[0] or 1
-    tasks = min(int(total), max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1))
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     spread_key = F.col(key) if key else F.struct(*[F.col(c) for c in df.columns])
     slotted = df.join(F.broadcast(counts), partition_by, "left") \
         .withColumn("__slot", F.pmod(F.xxhash64(spread_key), F.col("__slots")))

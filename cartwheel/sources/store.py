@@ -24,7 +24,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.operators.layout import spread_for_write
+
 VERSION_PREFIX = "version-"
+ROWS_PER_FILE = 1_000_000
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -118,11 +121,12 @@ class TableStore:
                 max_records_per_file: int | None = None) -> str:
         """Write ``df`` as the newest version of ``table`` and return its path."""
         target = f"{self.path(table)}/{VERSION_PREFIX}{new_run_id()}"
-        writer = df.write.mode("errorifexists")
+        if partition_by:
+            df = spread_for_write(df, list(partition_by), max_records_per_file or ROWS_PER_FILE)
+        writer = df.write.mode("errorifexists").option(
+            "maxRecordsPerFile", int(max_records_per_file or ROWS_PER_FILE))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         writer.parquet(target)
         return target
 
@@ -194,6 +198,8 @@ class TableStore:
 
     # append tables ---------------------------------------------------------
     def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
+        if partition_by:
+            df = spread_for_write(df, list(partition_by))
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
