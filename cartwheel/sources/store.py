@@ -153,7 +153,7 @@ class TableStore:
         return self.spark.read.parquet(self.path(table))
 
     # per-batch tables --------------------------------------------------------
-    BATCH_PREFIX = "b-"
+    BATCH_PREFIX = "batch="
     PUBLISHED = "_published"
 
     def published_batches(self, table: str) -> dict[int, str]:
@@ -188,13 +188,19 @@ class TableStore:
         return target
 
     def read_batches(self, table: str, schema=None) -> DataFrame:
-        """All published micro-batches of a per-batch table."""
-        paths = [p for _, p in sorted(self.published_batches(table).items())]
+        """All published micro-batches of a per-batch table.
+
+        Batch folders sit under one table root as ``batch=<id>-<run>``, so the
+        published ones are read together, with the table's own partition
+        columns discovered below them. A batch that wrote no rows is skipped.
+        """
+        paths = [p for _, p in sorted(self.published_batches(table).items())
+                 if any(not n.startswith(("_", ".")) for n in list_dir(self.spark, p))]
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table {table!r} has no published batch in {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("batch")
 
     # append tables ---------------------------------------------------------
     def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
