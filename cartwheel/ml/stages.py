@@ -22,7 +22,11 @@ class _Cols(HasInputCols, HasOutputCols):
 
 
 class MedianImputerModel(Model, _Cols, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces NULLs of each input column by its fitted median (as double)."""
+    """Replaces NULLs of each input column by its fitted median (as double).
+
+    A column that had no value at all in the training rows is filled with 0.0,
+    so the trees never see a missing value.
+    """
 
     medians = Param(Params._dummy(), "medians", "fitted median per input column",
                     typeConverter=TypeConverters.toListFloat)
@@ -39,7 +43,7 @@ class MedianImputerModel(Model, _Cols, DefaultParamsReadable, DefaultParamsWrita
         for (src, dst), m, ok in zip(self._pairs(), self.getOrDefault(self.medians),
                                     self.getOrDefault(self.present)):
             value = F.col(src).cast("double")
-            cols[dst] = F.coalesce(value, F.lit(float(m))) if ok else value
+            cols[dst] = F.coalesce(value, F.lit(float(m) if ok else 0.0))
         return df.withColumns(cols)
 
 
