@@ -29,6 +29,9 @@ from cartwheel.ml.stages import MedianImputer, PopulationScaler
 from cartwheel.sources.store import TableStore, path_exists
 
 MODEL_NAME = "customer_churn_classifier"
+# Boosting checkpoints its running predictions this often, into the shared
+# checkpoint folder, so the lineage of 200 rounds stays short.
+CHECKPOINT_EVERY = 20
 PROMOTION_AUC = 0.80
 STAGING, NO_STAGE = "Staging", "None"
 
@@ -58,7 +61,7 @@ def churn_pipeline(settings: GbtSettings = GbtSettings()) -> Pipeline:
                         maxDepth=settings.depth, stepSize=settings.rate,
                         subsamplingRate=settings.subsample,
                         minInstancesPerNode=max(1, settings.min_split // 2), seed=settings.seed,
-                        checkpointInterval=-1)
+                        checkpointInterval=CHECKPOINT_EVERY)
     return Pipeline(stages=[fill, index, impute, scale, assemble, gbt])
 
 
@@ -67,6 +70,20 @@ def _training_rows(df: DataFrame) -> DataFrame:
     return df.withColumn(prep.LABEL, F.col(prep.LABEL).cast("double"))
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in about one partition per ``rows_per_partition`` rows.
+
+    Boosting runs several small jobs per tree; on inputs that fit one task,
+    fewer partitions mean fewer tasks per job, and concurrent fits stop
+    competing for cores. Large inputs still spread over the cluster.
+    """
+    n = df.count()
+    return df.repartition(max(1, -(-n // rows_per_partition)))
+
+
 def fit(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineModel:
     return churn_pipeline(settings).fit(_training_rows(train))
 
@@ -86,7 +103,7 @@ def auc_of(scored: DataFrame) -> float | None:
 def cross_validate(train: DataFrame, settings: GbtSettings = GbtSettings(),
                    folds: int = prep.FOLDS, parallelism: int = prep.FOLDS) -> list[tuple[int, int, float]]:
     """(fold, validation rows, ROC AUC) of fits on the other folds, preparation refitted."""
-    dealt = prep.stratified_folds(train, folds).cache()
+    dealt = sized(prep.stratified_folds(train, folds)).cache()
 
     def one(k: int):
         model = fit(dealt.filter(F.col("fold") != k).drop("fold"), settings)
@@ -151,7 +168,7 @@ def train_run(spark: SparkSession, features: DataFrame, store: TableStore,
     split = prep.stratified_split(features)
     split_path = store.replace(split, "churn_split")
     split = spark.read.parquet(split_path)
-    train = split.filter(F.col("split") == "train").cache()
+    train = sized(split.filter(F.col("split") == "train")).cache()
     test_rows = split.filter(F.col("split") == "test").count()
     model = fit(train, settings)
     run_id = uuid.uuid4().hex
