@@ -82,3 +82,30 @@ def iso_date(text: Column | str) -> Column:
 def utf8_text(data: Column | str) -> Column:
     """Binary payload decoded as UTF-8 text."""
     return F.decode(_col(data), "UTF-8")
+
+
+# Conversions for ``cast_columns``: a type name to the lenient parser of text.
+LENIENT_CASTS = {
+    "timestamp": event_time,
+    "date": iso_date,
+    "int": truncated_int,
+    "double": lambda c: plain_double(c, trim=True),
+    "decimal": plain_decimal,
+}
+
+
+def cast_columns(df, types: dict):
+    """Conform text columns to types without failing: unparseable values become NULL.
+
+    ``types`` maps column names to ``timestamp``, ``date``, ``int``, ``double``
+    or ``decimal``; columns that are not text are cast with ``try_cast``.
+    """
+    from pyspark.sql.types import StringType
+
+    out = {}
+    for name, kind in types.items():
+        if isinstance(df.schema[name].dataType, StringType):
+            out[name] = LENIENT_CASTS[kind](F.col(name))
+        else:
+            out[name] = F.col(name).try_cast(kind)
+    return df.withColumns(out)

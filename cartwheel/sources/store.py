@@ -18,6 +18,7 @@ The store root comes from an argument, or from the cluster's shared
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -118,8 +119,13 @@ class TableStore:
 
     # replaced tables -------------------------------------------------------
     def replace(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
-                max_records_per_file: int | None = None) -> str:
-        """Write ``df`` as the newest version of ``table`` and return its path."""
+                max_records_per_file: int | None = None, comment: str | None = None,
+                properties: dict | None = None) -> str:
+        """Write ``df`` as the newest version of ``table`` and return its path.
+
+        ``comment`` and ``properties`` (for example a quality tier) are kept
+        with the version in ``_table.json``, with the partition columns.
+        """
         target = f"{self.path(table)}/{VERSION_PREFIX}{new_run_id()}"
         if partition_by:
             df = spread_for_write(df, list(partition_by), max_records_per_file or ROWS_PER_FILE)
@@ -128,8 +134,16 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if comment or properties:
+            write_text(self.spark, f"{target}/_table.json", json.dumps(
+                {"comment": comment, "properties": properties or {}, "partition_by": list(partition_by)}))
         return target
 
+    def table_metadata(self, table: str) -> dict:
+        """Comment, properties and partition columns of the newest version."""
+        path = f"{self.latest(table)}/_table.json"
+        return json.loads(read_text(self.spark, path)) if path_exists(self.spark, path) else {}
+
     def versions(self, table: str) -> list[str]:
         """Complete versions of ``table``, oldest first."""
         base = self.path(table)

@@ -184,3 +184,16 @@ def test_customers_without_orders_have_no_label(spark):
                                        "event_type string, event_timestamp timestamp")
     row = gold.customer_360(customers, empty_orders, events).first()
     assert row.total_orders is None and row.is_churned is None and row.customer_segment == "Occasional"
+
+
+def test_cast_columns_and_rankers(spark):
+    from cartwheel.functions.parsing import cast_columns
+    from cartwheel.operators.ranking import rank_within, top_k
+    df = spark.createDataFrame([("12.7", "2024-01-02", "x"), ("n/a", "02/01/2024", "y")],
+                               "age string, signup string, k string")
+    got = cast_columns(df, {"age": "int", "signup": "date"}).collect()
+    assert (got[0].age, got[0].signup) == (12, dt.date(2024, 1, 2)) and (got[1].age, got[1].signup) == (None, None)
+    m = spark.createDataFrame([("a", 10), ("a", 10), ("a", 5), ("a", None), ("b", 1)], "g string, v int")
+    got = sorted((r.g, r.rank, -1 if r.v is None else r.v) for r in rank_within(m, "g", "v").collect())
+    assert got == [("a", 1, 10), ("a", 1, 10), ("a", 3, 5), ("a", 4, -1), ("b", 1, 1)]
+    assert [r.v for r in top_k(m, "v", 3, "g").collect()] == [10, 10, 5]
