@@ -69,8 +69,15 @@ def expect_or_warn(df: DataFrame, rules, name: str = "warnings") -> tuple[DataFr
     return observed, observation
 
 
-def apply_rules(df: DataFrame, rules, name: str = "rules") -> tuple[DataFrame, Observation]:
-    """Count every rule's violations on the input, then drop by the drop rules."""
+def apply_rules(df: DataFrame, rules, name: str = "rules",
+                observe: bool = False) -> tuple[DataFrame, Observation | None]:
+    """Drop rows by the drop rules; with ``observe``, count every rule's violations too.
+
+    Each ``Observation`` registers a listener on the session until its query
+    runs, so counts are observed only where a job reports them.
+    """
+    if not observe:
+        return expect_or_drop(df, rules), None
     observed, observation = expect_or_warn(df, rules, name)
     return expect_or_drop(observed, rules), observation
 

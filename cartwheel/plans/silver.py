@@ -8,6 +8,8 @@ their tables to a ``TableStore`` and return the written table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import (BinaryType, LongType, MapType, StringType, StructField,
                                StructType, TimestampType)
@@ -21,7 +23,9 @@ from cartwheel.operators.dedupe import first_per_key, latest_per_key
 from cartwheel.operators.quality import WARN, Rule, apply_rules, expect_or_drop
 from cartwheel.session import use_utc
 from cartwheel.sources import tables
-from cartwheel.sources.store import TableStore
+from cartwheel.sources.store import TableStore, new_run_id
+
+log = logging.getLogger(__name__)
 
 # --------------------------------------------------------------------------
 # Rules
@@ -112,13 +116,13 @@ def stamp_ingest(df: DataFrame, source_col: str | None = None, now=None) -> Data
 # Events
 # --------------------------------------------------------------------------
 
-def raw_events(landed: DataFrame, now=None) -> tuple[DataFrame, Observation]:
+def raw_events(landed: DataFrame, now=None, observe: bool = False) -> tuple[DataFrame, Observation | None]:
     """Raw events with lineage; drops rows without an id or a timestamp."""
     cols = [c for c in EVENT_FIELDS if c in landed.columns]
     stamped = stamp_ingest(landed, "landing_file", now)
     stamped = stamped.select(*cols, "landed_at", "landing_file",
                              "ingest_timestamp", "ingest_date", "source_file")
-    return apply_rules(stamped, RAW_EVENT_RULES, "raw_events")
+    return apply_rules(stamped, RAW_EVENT_RULES, "raw_events", observe)
 
 
 def type_events(df: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     return first_per_key(raw, "event_id", ["landed_at", "landing_file"])
 
 
-def clean_events_from_raw(raw: DataFrame) -> tuple[DataFrame, Observation]:
+def clean_events_from_raw(raw: DataFrame, observe: bool = False) -> tuple[DataFrame, Observation | None]:
     """Clean events from the raw events table (batch).
 
     Dedupe comes first: an event whose first delivery has an unknown type is
@@ -148,14 +152,14 @@ def clean_events_from_raw(raw: DataFrame) -> tuple[DataFrame, Observation]:
         raw = raw.withColumn("device", F.lit(None).cast("string"))
     first = first_deliveries(raw)
     typed = type_events(first)
-    checked, observation = apply_rules(typed, CLEAN_EVENT_RULES, "silver_events")
+    checked, observation = apply_rules(typed, CLEAN_EVENT_RULES, "silver_events", observe)
     return checked.select(*CLEAN_EVENT_COLUMNS), observation
 
 
-def clean_events(landed: DataFrame, now=None) -> tuple[DataFrame, Observation]:
+def clean_events(landed: DataFrame, now=None, observe: bool = False) -> tuple[DataFrame, Observation | None]:
     """Clean events straight from landed event rows."""
     raw, _ = raw_events(landed, now)
-    return clean_events_from_raw(raw)
+    return clean_events_from_raw(raw, observe)
 
 
 # --------------------------------------------------------------------------
@@ -167,11 +171,11 @@ def order_changes(landed: DataFrame) -> DataFrame:
     return landed.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_CHANGE_SCHEMA.fields])
 
 
-def raw_cdc_orders(landed: DataFrame, now=None) -> tuple[DataFrame, Observation]:
+def raw_cdc_orders(landed: DataFrame, now=None, observe: bool = False) -> tuple[DataFrame, Observation | None]:
     """Raw change rows with lineage; drops unknown operations and missing keys."""
     stamped = stamp_ingest(landed, "landing_file", now)
     stamped = stamped.select(*CHANGE_COLUMNS, "ingest_timestamp", "ingest_date", "source_file")
-    return apply_rules(stamped, H.change_rules(), "raw_cdc_orders")
+    return apply_rules(stamped, H.change_rules(), "raw_cdc_orders", observe)
 
 
 def validated_change_log(changes: DataFrame) -> DataFrame:
@@ -203,12 +207,12 @@ def orders_as_of(changes: DataFrame, instant) -> DataFrame:
 # Customers
 # --------------------------------------------------------------------------
 
-def raw_customers(landed: DataFrame, now=None) -> tuple[DataFrame, Observation]:
+def raw_customers(landed: DataFrame, now=None, observe: bool = False) -> tuple[DataFrame, Observation | None]:
     """Raw customer rows with lineage; needs an id and a well-formed email."""
     stamped = stamp_ingest(landed, "export_file", now)
     keep = [c for c in CUSTOMER_FIELDS] + ["exported_at", "export_file"]
     stamped = stamped.select(*keep, "ingest_timestamp", "ingest_date", "source_file")
-    return apply_rules(stamped, RAW_CUSTOMER_RULES, "raw_customers")
+    return apply_rules(stamped, RAW_CUSTOMER_RULES, "raw_customers", observe)
 
 
 def latest_customers(raw: DataFrame) -> DataFrame:
@@ -230,24 +234,25 @@ def type_customers(df: DataFrame, now=None) -> DataFrame:
     return typed.drop(*PERSONAL_FIELDS)
 
 
-def clean_customers_from_raw(raw: DataFrame, now=None) -> tuple[DataFrame, Observation]:
+def clean_customers_from_raw(raw: DataFrame, now=None,
+                             observe: bool = False) -> tuple[DataFrame, Observation | None]:
     """Latest valid, typed and masked record per customer."""
     latest = latest_customers(raw)
     typed = type_customers(latest, now)
-    checked, observation = apply_rules(typed, CLEAN_CUSTOMER_RULES, "silver_customers")
+    checked, observation = apply_rules(typed, CLEAN_CUSTOMER_RULES, "silver_customers", observe)
     return checked.select(*CLEAN_CUSTOMER_COLUMNS), observation
 
 
-def clean_customers(landed: DataFrame, now=None) -> tuple[DataFrame, Observation]:
+def clean_customers(landed: DataFrame, now=None, observe: bool = False) -> tuple[DataFrame, Observation | None]:
     raw, _ = raw_customers(landed, now)
-    return clean_customers_from_raw(raw, now)
+    return clean_customers_from_raw(raw, now, observe)
 
 
 # --------------------------------------------------------------------------
 # Message stream
 # --------------------------------------------------------------------------
 
-def raw_stream(records: DataFrame, now=None) -> tuple[DataFrame, Observation]:
+def raw_stream(records: DataFrame, now=None, observe: bool = False) -> tuple[DataFrame, Observation | None]:
     """Stream envelopes with the payload as text; drops records without one."""
     ts = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     envelopes = records.select(
@@ -258,7 +263,7 @@ def raw_stream(records: DataFrame, now=None) -> tuple[DataFrame, Observation]:
         ts.alias("ingest_timestamp"),
         F.to_date("arrival_ts").alias("ingest_date"),
     )
-    return apply_rules(envelopes, RAW_STREAM_RULES, "raw_kinesis_stream")
+    return apply_rules(envelopes, RAW_STREAM_RULES, "raw_kinesis_stream", observe)
 
 
 def parse_payload(df: DataFrame, column: str = "data", schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
@@ -309,16 +314,18 @@ def order_history_job(spark: SparkSession, data_dir: str, store: TableStore | No
     use_utc(spark)
     store = store or TableStore.for_run(spark)
     landed = tables.order_changes(spark, data_dir)
-    rejected = Observation("rejected_changes")
+    rejected = Observation(f"rejected_changes_{new_run_id()}")
     observed = landed.observe(rejected, H.rejected_sequence_count(landed).alias("null_updated_at"))
-    log = validated_change_log(observed)
-    log_path = store.replace(log, "order_change_log")
-    log = spark.read.parquet(log_path)
+    change_log = validated_change_log(observed)
+    log_path = store.replace(change_log, "order_change_log")
+    log.info("order history: %s changes rejected for a NULL updated_at",
+             rejected.get.get("null_updated_at"))
+    change_log = spark.read.parquet(log_path)
     cuts = None
     if truncates:
         cuts = landed.filter(F.col("operation") == H.TRUNCATE) \
             .filter(F.col("updated_at").isNotNull()).select("updated_at")
-    hist = H.scd2(log, truncates=cuts).withColumn("order_date", F.to_date("created_at"))
+    hist = H.scd2(change_log, truncates=cuts).withColumn("order_date", F.to_date("created_at"))
     name = "order_history_with_truncates" if truncates else "order_history"
     path = store.replace(hist, name, partition_by=("order_date",))
     return spark.read.parquet(path).select(*H.ORDER_COLUMNS, H.START, H.END)
@@ -345,8 +352,12 @@ def clean_customers_job(spark: SparkSession, data_dir: str, store: TableStore |
     """Replace the clean customers table; NULL-country warnings are observed."""
     use_utc(spark)
     store = store or TableStore.for_run(spark)
-    df, observation = clean_customers(tables.crm_exports(spark, data_dir))
+    df, observation = clean_customers(tables.crm_exports(spark, data_dir), observe=True)
     path = store.replace(df, "clean_customers")
+    warnings = observation.get
+    log.info("clean customers: %s rows with a NULL country", warnings.get("valid_country"))
+    store.append(spark.createDataFrame([(k, int(v)) for k, v in warnings.items()],
+                                       "metric STRING, value BIGINT"), "clean_customers_warnings")
     return spark.read.parquet(path)
 
 

@@ -132,7 +132,7 @@ def test_churn_is_strictly_over_ninety_days(spark):
 def test_warnings_keep_rows_and_count(spark):
     df = spark.createDataFrame([(None,), (-1.0,), (0.0,)], "event_value double")
     rules = [Rule("positive_value", "event_value >= 0", WARN)]
-    kept, observation = apply_rules(df, rules)
+    kept, observation = apply_rules(df, rules, observe=True)
     assert kept.count() == 3
     assert observation.get["positive_value"] == 2
 
