@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 POSITION = "__position"
 
 
+def _range_partitions(df: DataFrame) -> int:
+    """A fixed range-partition count, so every branch of a plan sees the same partitions."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
 def _long_form(df: DataFrame, columns) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
                       for c in columns])
@@ -30,7 +35,7 @@ def positions(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     ``order`` must make rows unique within a group.
     """
     keys = [*group, *order]
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys) \
+    ranged = df.repartitionByRange(_range_partitions(df), *keys).sortWithinPartitions(*keys) \
         .withColumn("__split", F.spark_partition_id())
     local = ranged.withColumn(
         "__rn", F.row_number().over(Window.partitionBy(*group, "__split").orderBy(*order)) - 1)
@@ -49,7 +54,7 @@ def prefix_sums(df: DataFrame, order: str, columns: list[str]) -> DataFrame:
     ``order`` must be unique. Computed per range partition plus the totals
     of earlier partitions.
     """
-    ranged = df.repartitionByRange(order).sortWithinPartitions(order) \
+    ranged = df.repartitionByRange(_range_partitions(df), order).sortWithinPartitions(order) \
         .withColumn("__split", F.spark_partition_id())
     w = Window.partitionBy("__split").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({f"__l_{c}": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in columns})

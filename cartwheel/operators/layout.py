@@ -67,7 +67,8 @@ def interleave_bits(a: Column, b: Column, bits: int = 16) -> Column:
 def _scaled_rank(df: DataFrame, column: str, bits: int) -> DataFrame:
     """Map each distinct value of ``column`` to its rank scaled into ``[0, 2**bits)``."""
     distinct = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    ranked = _positions(distinct.repartitionByRange(column).sortWithinPartitions(column), [])
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranked = _positions(distinct.repartitionByRange(parts, column).sortWithinPartitions(column), [])
     total = ranked.count()
     scale = (2 ** bits - 1) / max(total - 1, 1)
     return ranked.select(column, F.floor(F.col(ROW_POSITION) * F.lit(scale)).cast("long").alias(f"__r_{column}"))
