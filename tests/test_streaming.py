@@ -141,3 +141,38 @@ def test_crm_csv_exports_with_header(spark, scratch):
     rows = spark.read.parquet(store.path("raw_customers")).collect()
     assert [x.customer_id for x in rows] == ["C1"] and r.input_rows == 3
     assert rows[0].source_file.endswith(".csv")
+
+
+def test_watermark_dedupe_forgets_old_ids(spark, scratch):
+    rows = [ev("w1", "view", 0), ev("w1", "view", 1), ev("w2", "view", 2), ev("w3", "view", 6),
+            ev("w4", "view", 20), ev("w1", "view", 30)]
+    landing = land(spark, rows, f"{scratch}/landing")
+    store = TableStore(spark, f"{scratch}/store")
+    ingest.ingest_web_events(spark, landing, store, max_files=1)
+    out = silver_streams.events_within_watermark(spark, store, delay="2 minutes", max_files=1)
+    ids = sorted(r.event_id for r in out.collect())
+    # The copy landing a minute after the first is dropped; the copy landing half an hour later
+    # arrives after the id was forgotten and is kept.
+    assert ids == ["w1", "w1", "w2", "w3", "w4"]
+
+
+def test_action_counts_resume_after_a_stop(spark, scratch):
+    base = dt.datetime(2024, 5, 1, 8, 1)
+    store = TableStore(spark, f"{scratch}/store")
+    folder = f"{scratch}/stream"
+
+    def land_records(part, users):
+        rows = [(u, f"{part}{i:08d}", base + dt.timedelta(minutes=i),
+                 f'{{"user_id":"{u}","action":"view","ts":1}}'.encode(), "s1") for i, u in enumerate(users)]
+        spark.createDataFrame(rows, STREAM_SCHEMA).coalesce(1).write.parquet(f"{folder}/{part}")
+
+    land_records("a", ["C1", "C2"])
+    ingest.ingest_stream_records(spark, f"{folder}/*", store)
+    silver_streams.stream_events_stream(spark, store)
+    first = silver_streams.stream_action_counts(spark, store).collect()
+    assert sorted((r.window_start.minute, r.records, r.users) for r in first) == [(0, 2, 2)]
+    land_records("b", ["C1", "C3", "C3", "C4", "C4", "C4"])
+    ingest.ingest_stream_records(spark, f"{folder}/*", store)
+    silver_streams.stream_events_stream(spark, store)
+    second = silver_streams.stream_action_counts(spark, store).collect()
+    assert sorted((r.window_start.minute, r.records, r.users) for r in second) == [(0, 6, 4), (5, 2, 1)]
