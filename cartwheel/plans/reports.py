@@ -18,7 +18,7 @@ from cartwheel.operators.quality import rule_counts
 from cartwheel.plans import silver
 from cartwheel.session import use_utc
 from cartwheel.sources import tables
-from cartwheel.sources.store import TableStore
+from cartwheel.sources.store import TableStore, new_run_id
 
 log = logging.getLogger(__name__)
 
@@ -415,12 +415,13 @@ def quality_report_job(spark: SparkSession, data_dir: str, store: TableStore | N
                        threshold: float = 0.95) -> DataFrame:
     """Append today's report to the report history, raise alerts, return the report."""
     store = store or TableStore.for_run(spark)
+    run_id = new_run_id()
     report = quality_report_frame(spark, data_dir, threshold) \
-        .withColumn("report_date", F.current_date())
+        .withColumns({"report_date": F.current_date(), "run_id": F.lit(run_id)})
     path = store.append(report, "quality_report_history", partition_by=("report_date",))
-    today = spark.read.parquet(path).filter(F.col("report_date") == F.current_date())
-    raise_quality_alerts(today)
-    return today.select(*REPORT_COLUMNS)
+    this_run = spark.read.parquet(path).filter(F.col("run_id") == run_id)
+    raise_quality_alerts(this_run)
+    return this_run.select(*REPORT_COLUMNS)
 
 
 def retention_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:

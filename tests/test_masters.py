@@ -95,3 +95,18 @@ def test_secure_view_roles(spark):
         pass
     else:
         raise AssertionError("an unknown role must be refused")
+
+
+def test_master_stream_applies_exports_one_by_one(spark, scratch):
+    from cartwheel.sources.store import TableStore
+    from cartwheel.streaming.masters_stream import customer_master_stream
+    df = spark.createDataFrame(ROWS, CRM)
+    for name in sorted({r[-2] for r in ROWS}):
+        df.filter(df.export_file == name).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+    store = TableStore(spark, f"{scratch}/store")
+    got = customer_master_stream(spark, f"{scratch}/landing/*", store)
+    want = masters.customer_master(df).select(*masters.MASTER_COLUMNS)
+    assert as_set(got) == as_set(want)
+    assert len(store.versions("customer_master")) == len({r[-2] for r in ROWS})
+    again = customer_master_stream(spark, f"{scratch}/landing/*", store)
+    assert as_set(again) == as_set(want)
