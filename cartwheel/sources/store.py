@@ -216,6 +216,46 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("batch")
 
+    # tables republished per partition value ---------------------------------
+    PARTS_MANIFEST = "_partitions"
+
+    def publish_partitions(self, df: DataFrame, table: str, batch_id: int, column: str, values) -> str:
+        """Publish new contents for some values of ``column`` (empty values included).
+
+        The rows go to a new folder partitioned by ``column``; a manifest
+        written last lists the values it replaces. Readers take, per value,
+        the newest published folder, so a value can also be emptied.
+        """
+        target = f"{self.path(table)}/v-{batch_id:012d}-{new_run_id()}"
+        spread_for_write(df, [column]).write.mode("errorifexists").option(
+            "maxRecordsPerFile", ROWS_PER_FILE).partitionBy(column).parquet(target)
+        write_text(self.spark, f"{target}/{self.PARTS_MANIFEST}",
+                   json.dumps({"column": column, "values": sorted(str(v) for v in values)}))
+        return target
+
+    def published_partitions(self, table: str) -> dict[str, str | None]:
+        base = self.path(table)
+        latest: dict[str, str | None] = {}
+        for name in list_dir(self.spark, base):
+            manifest = f"{base}/{name}/{self.PARTS_MANIFEST}"
+            if not name.startswith("v-") or not path_exists(self.spark, manifest):
+                continue
+            spec = json.loads(read_text(self.spark, manifest))
+            present = set(list_dir(self.spark, f"{base}/{name}"))
+            for v in spec["values"]:
+                folder = f"{spec['column']}={v}"
+                latest[v] = f"{base}/{name}/{folder}" if folder in present else None
+        return latest
+
+    def read_partitions(self, table: str, values=None, schema=None) -> DataFrame | None:
+        """Rows of the newest published folder of each value (or of the given values)."""
+        wanted = None if values is None else {str(v) for v in values}
+        paths = [p for v, p in sorted(self.published_partitions(table).items())
+                 if p and (wanted is None or v in wanted)]
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+
     # append tables ---------------------------------------------------------
     def append(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> str:
         if partition_by:
