@@ -145,3 +145,15 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     first = sorted(map(tuple, history_stream.read_history(spark, store).collect()))
     history_stream.apply_changes(spark, store, batch, 0, buckets=2)
     assert sorted(map(tuple, history_stream.read_history(spark, store).collect())) == first
+
+
+def test_no_version_spans_a_truncate(spark, data_dir):
+    from cartwheel.sources import tables
+    changes = tables.order_changes(spark, data_dir)
+    cuts = [r.updated_at for r in changes.filter("operation = 'TRUNCATE' AND updated_at IS NOT NULL")
+            .select("updated_at").collect()]
+    hist = silver.order_history(changes, truncates=True).collect()
+    for r in hist:
+        for t_cut in cuts:
+            if r[H.START] < t_cut:
+                assert r[H.END] is not None and r[H.END] <= t_cut

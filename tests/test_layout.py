@@ -21,7 +21,7 @@ def _rows(spark, n):
 
 
 def _multiset(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
@@ -86,3 +86,17 @@ def test_schema_adopts_new_columns_and_rejects_on_request(spark, scratch):
         raise AssertionError("a new column must be refused in reject mode")
     assert strict.read().count() == 1
     assert os.path.isdir(f"{scratch}/strict")
+
+
+def test_compacting_ingested_events_keeps_partition_counts(spark, small_dir, scratch):
+    from cartwheel.sources import tables
+    from cartwheel.streaming import ingest
+    store = TableStore(spark, f"{scratch}/store")
+    ingest.ingest_web_events(spark, tables.table_path(small_dir, tables.WEB_EVENTS), store)
+    raw = spark.read.parquet(store.path("raw_events"))
+    out = spark.read.parquet(compact(raw, f"{scratch}/compacted", ["ingest_date"], target_rows=200))
+    assert _multiset(out.select(*raw.columns)) == _multiset(raw)
+    def per_part(df):
+        return sorted(tuple(r) for r in df.groupBy("ingest_date").count().collect())
+
+    assert per_part(out) == per_part(raw)
