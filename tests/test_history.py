@@ -157,3 +157,15 @@ def test_no_version_spans_a_truncate(spark, data_dir):
         for t_cut in cuts:
             if r[H.START] < t_cut:
                 assert r[H.END] is not None and r[H.END] <= t_cut
+
+
+def test_history_job_keeps_the_change_log_and_partitions_by_order_date(spark, small_dir, scratch):
+    from cartwheel.sources.store import list_dir
+    store = TableStore(spark, f"{scratch}/store")
+    hist = silver.order_history_job(spark, small_dir, store)
+    log = store.read("order_change_log")
+    assert log.filter("operation = 'DELETE'").count() > 0
+    assert log.groupBy("order_id", "updated_at").count().filter("count > 1").count() == 0
+    parts = [n for n in list_dir(spark, store.latest("order_history")) if n.startswith("order_date=")]
+    assert parts and hist.count() == silver.order_history(
+        spark.read.parquet(f"{small_dir}/order_changes.parquet")).count()
