@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.plans import silver
 from cartwheel.sources.store import TableStore
@@ -176,3 +177,13 @@ def test_action_counts_resume_after_a_stop(spark, scratch):
     silver_streams.stream_events_stream(spark, store)
     second = silver_streams.stream_action_counts(spark, store).collect()
     assert sorted((r.window_start.minute, r.records, r.users) for r in second) == [(0, 6, 4), (5, 2, 1)]
+
+
+def test_clean_customers_drop_personal_data_and_record_warnings(spark, data_dir, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    out = silver.clean_customers_job(spark, data_dir, store)
+    assert not set(silver.PERSONAL_FIELDS) & set(out.columns)
+    assert out.filter(F.col("email_masked").isNotNull() & ~F.col("email_masked").contains("***")).count() == 0
+    warnings = {r.metric: r.value for r in spark.read.parquet(store.path("clean_customers_warnings")).collect()}
+    assert warnings["valid_country"] == out.filter(F.col("country").isNull()).count()
+    assert out.count() == out.select("customer_id").distinct().count()
