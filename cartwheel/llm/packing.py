@@ -196,8 +196,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every token of every document goes: its piece, sequence and offset."""
-    pieces = tokenize(documents(spark, data_dir), default_tokenizer())
+def packing_index(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Where every token of every document goes: its piece, sequence and offset, and the ids' CRC-32."""
+    pieces = tokenize(docs, tokenizer_file)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packing index of all documents."""
+    return packing_index(documents(spark, data_dir), default_tokenizer())
