@@ -128,12 +128,14 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_end[ends] = True
     text[~is_end] = data
     text[is_end] = 256 + np.arange(len(ends))  # each text ends in a symbol of its own
-    ranks, width = [np.unique(text, return_inverse=True)[1]], 1
-    while width < np.diff(offsets).max(initial=0):
+    ranks, width, bits = [text], 1, int(text.max()).bit_length()
+    while width < np.diff(offsets).max(initial=0):  # each level orders strings twice as long
+        if 2 * bits > 62:
+            ranks[-1], bits = np.unique(ranks[-1], return_inverse=True)[1], len(text).bit_length()
         ahead = np.zeros(len(text), np.int64)
-        ahead[:-width] = ranks[-1][width:] + 1
-        ranks.append(np.unique(ranks[-1] * (len(text) + 1) + ahead, return_inverse=True)[1])
-        width *= 2
+        ahead[:-width] = ranks[-1][width:]
+        ranks.append(ranks[-1] << bits | ahead)
+        width, bits = 2 * width, 2 * bits
     order = np.argsort(ranks[-1], kind="stable")
     before = text[order - 1]  # the Burrows-Wheeler transform
     ends_run = np.flatnonzero(before[1:] != before[:-1]) + 1
