@@ -13,12 +13,13 @@ equal to their generalised Jaccard similarity, so the share of equal samples est
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cartwheel.llm.bytescan import ASCII_WHITESPACE, byte_class, lower_ascii, mix, span_hashes, text_bytes, word_spans
+from cartwheel.llm.bytescan import ASCII_WHITESPACE, byte_class, lower_ascii, span_hashes, text_bytes, word_spans
 
 SAMPLES = 64
 #: Hexadecimal digits of one sample in a fingerprint.
@@ -28,29 +29,37 @@ BLOCK_BYTES = 2 << 20
 _WORD = ~byte_class(ASCII_WHITESPACE)
 
 
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Values above 0 and up to 1 from 32 bits each."""
-    return (bits.astype(np.float64) + 1) * 2.0**-32
+@lru_cache(maxsize=1)
+def _draws() -> tuple[np.ndarray, np.ndarray]:
+    """For each of 65536 equal steps of chance: -log of it, and the gamma(2, 1) value below it."""
+    chance = (np.arange(1 << 16) + 0.5) / (1 << 16)
+    grid = np.linspace(0, 20, 1 << 18)
+    gamma = np.interp(chance, 1 - (1 + grid) * np.exp(-grid), grid)
+    return -np.log(chance).astype(np.float32), gamma.astype(np.float32)
 
 
 def _ranked_samples(words: np.ndarray, log_weights: np.ndarray, sample: int) -> np.ndarray:
     """For each word and weight: its rank in the upper 32 bits, what identifies the sample below."""
-    first = mix(words + np.uint64((sample + 1) * 0x9E3779B97F4A7C15 % 2**64))
-    second = mix(first + np.uint64(0xD1B54A32D192ED03))
-    low = np.uint64(0xFFFFFFFF)
-    shift = np.uint64(32)
-    rate = -np.log(_uniform(first & low) * _uniform(first >> shift))  # gamma(2, 1)
-    cut = -np.log(_uniform(second & low) * _uniform(second >> shift))  # gamma(2, 1)
-    turn = _uniform(mix(second) >> shift)
+    exponential, gamma = _draws()
+    bits = (words ^ np.uint64(0xD1B54A32D192ED03 * (sample + 1) % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
+    bits ^= bits >> np.uint64(32)
+    bits *= np.uint64(0xBF58476D1CE4E5B9)
+    bits ^= bits >> np.uint64(29)
+    quarters = bits.view(np.uint16).reshape(-1, 4)
+    rate = gamma[quarters[:, 0]]
+    cut = exponential[quarters[:, 1]] + exponential[quarters[:, 2]]  # their sum is gamma(2, 1) too
+    turn = quarters[:, 3] * np.float32(2.0**-16)
     step = np.floor(log_weights / rate + turn)
-    rank = np.log(cut) - rate * (step - turn) - rate
-    ordered = np.clip((rank + 256) * 2.0**22, 0, 2.0**32 - 1).astype(np.uint64)
-    identity = mix(first ^ step.astype(np.int64).view(np.uint64)) >> shift
-    return ordered << shift | identity
+    rank = cut * np.exp(rate * (turn - step - 1))  # positive, so its bits are in the same order
+    both = np.empty((len(words), 2), np.uint32)
+    both[:, 1] = rank.view(np.uint32)
+    both[:, 0] = (words >> np.uint64(32)).astype(np.uint32) + step.astype(np.int32).view(np.uint32) * np.uint32(40503)
+    return both.view(np.uint64).reshape(-1)
 
 
 def signatures(data: np.ndarray, offsets: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """One row of `samples` 16-bit values for each text of a buffer; zeros for a text without words."""
+    data = lower_ascii(data)
     starts, ends, first = word_spans(data, offsets, _WORD)
     result = np.zeros((len(offsets) - 1, samples), np.uint16)
     if not len(starts):
@@ -62,9 +71,9 @@ def signatures(data: np.ndarray, offsets: np.ndarray, samples: int = SAMPLES) ->
     pairs, which = np.unique(np.stack([terms % len(words), weights]), axis=1, return_inverse=True)
     which = which.reshape(-1)
     used, begins = np.unique(terms // len(words), return_index=True)
-    log_weights = np.log(pairs[1])
+    log_weights, hashes = np.log(pairs[1]).astype(np.float32), words[pairs[0]]
     for k in range(samples):
-        ranked = _ranked_samples(words[pairs[0]], log_weights, k)
+        ranked = _ranked_samples(hashes, log_weights, k)
         result[used, k] = np.minimum.reduceat(ranked[which], begins).astype(np.uint16)
     return result
 
