@@ -43,7 +43,7 @@ def _sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(column)
     i = 0
     while i < len(column):
-        last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (4 << 20), "right")) - 1)
+        last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 20), "right")) - 1)
         block = lower_ascii(data[offsets[i] : offsets[last]])
         starts, ends, first = word_spans(block, offsets[i : last + 1] - offsets[i], _WORD)
         runs, begin = shingle_hashes(span_hashes(block, starts, ends), first, WIDTH)

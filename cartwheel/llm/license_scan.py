@@ -128,7 +128,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFra
             data, offsets = text_bytes(batch.column("text"))
             i = 0
             while i < len(ids):
-                last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (4 << 20), "right")) - 1)
+                last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 20), "right")) - 1)
                 found = index.scan(data[offsets[i] : offsets[last]], offsets[i : last + 1] - offsets[i])
                 texts, names, shares, begins, ends = zip(*found) if found else [()] * 5
                 yield pa.RecordBatch.from_arrays(

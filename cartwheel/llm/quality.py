@@ -179,13 +179,17 @@ def fit_field(features: np.ndarray, lengths: np.ndarray, first: np.ndarray, labe
     return LineField(weights, moves, (float(scale[0]), float(scale[1])))
 
 
-def train_quality(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField:
-    """Fit the field to `text` and `quality` of at most `most` rows, chosen by a hash of the text."""
+def train_quality(texts: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineField:
+    """Fit the field to the texts of at most `most` labelled documents, chosen by a hash of the id.
+
+    Only the chosen labels meet the texts, so their table is small enough to broadcast.
+    """
     chosen = (
-        labelled.where("text is not null and quality is not null")
-        .select("text", F.col("quality").cast("double").alias("quality"))
-        .orderBy(F.xxhash64("text"), "quality").limit(most)
+        labels.where("quality is not null")
+        .select("doc_id", F.col("quality").cast("double").alias("quality"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
     )
+    chosen = texts.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +217,7 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
             data, offsets = text_bytes(batch.column("doc").field("text"))
             scores, i = [], 0
             while i < len(batch):
-                last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (4 << 20), "right")) - 1)
+                last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 20), "right")) - 1)
                 scores.append(shared.value.scores(
                     data[offsets[i] : offsets[last]], offsets[i : last + 1] - offsets[i]))
                 i = last
@@ -231,8 +235,12 @@ def is_held_out(doc_id: str = "doc_id"):
 def trained_on_labels(spark: SparkSession, data_dir: str) -> LineField:
     """The field fitted to the labelled documents of a corpus folder that are not held out."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    texts = documents(spark, data_dir).select("doc_id", "text")
-    return train_quality(texts.join(labels.where(~is_held_out()), "doc_id"))
+    return train_quality(documents(spark, data_dir), labels.where(~is_held_out()))
+
+
+def keep_good(docs: DataFrame, field: LineField) -> DataFrame:
+    """The documents, unchanged, whose score is at least KEPT_FROM."""
+    return score_quality(docs, field).where(F.col("score") >= KEPT_FROM).select("doc.*")
 
 
 def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
