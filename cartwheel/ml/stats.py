@@ -12,14 +12,28 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cartwheel.sources.store import new_run_id, shared_root
+
 POSITION = "__position"
 
 
 def _range_partitions(df: DataFrame) -> int:
-    """A fixed range-partition count, so every branch of a plan sees the same partitions."""
+    """The number of range partitions."""
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def _in_ranges(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with the number of their range partition, ``__split``, written once to the shared folder.
+
+    Spark samples new range bounds each time a plan is evaluated; everything read from the written
+    rows agrees on the same ones.
+    """
+    path = f"{shared_root(df.sparkSession)}/ranges-{new_run_id()}"
+    ranged = df.repartitionByRange(_range_partitions(df), *keys).withColumn("__split", F.spark_partition_id())
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def _long_form(df: DataFrame, columns) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
                       for c in columns])
@@ -35,8 +49,7 @@ def positions(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     ``order`` must make rows unique within a group.
     """
     keys = [*group, *order]
-    ranged = df.repartitionByRange(_range_partitions(df), *keys).sortWithinPartitions(*keys) \
-        .withColumn("__split", F.spark_partition_id())
+    ranged = _in_ranges(df, keys)
     local = ranged.withColumn(
         "__rn", F.row_number().over(Window.partitionBy(*group, "__split").orderBy(*order)) - 1)
     counts = local.groupBy(*group, "__split").agg(F.count(F.lit(1)).alias("__n"))
@@ -54,8 +67,7 @@ def prefix_sums(df: DataFrame, order: str, columns: list[str]) -> DataFrame:
     ``order`` must be unique. Computed per range partition plus the totals
     of earlier partitions.
     """
-    ranged = df.repartitionByRange(_range_partitions(df), order).sortWithinPartitions(order) \
-        .withColumn("__split", F.spark_partition_id())
+    ranged = _in_ranges(df, [order])
     w = Window.partitionBy("__split").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({f"__l_{c}": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in columns})
     totals = ranged.groupBy("__split").agg(*[F.sum(c).alias(f"__t_{c}") for c in columns])

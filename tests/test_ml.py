@@ -131,3 +131,18 @@ def test_pipeline_fits_saves_and_scores_unseen_values(spark, scratch):
     assert len(scored) == 3 and all(0.0 <= r.probability <= 1.0 for r in scored)
     imp = train.importances(loaded)
     assert len(imp) == 13 and abs(sum(v for _, v in imp) - 1.0) < 1e-9
+
+
+def test_ranks_and_auc_are_exact_with_many_distinct_scores(spark):
+    """Every branch of the plan must see the same range bounds."""
+    rows = spark.range(200_000).select(
+        "id", (F.xxhash64("id") / 1e10).alias("score"), (F.pmod(F.hash("id"), F.lit(5)) == 0).cast("int").alias("label"))
+    pdf = rows.toPandas()
+    ranks = pdf["score"].rank()
+    n = int(pdf["label"].sum())
+    expected = (ranks[pdf["label"] == 1].sum() - n * (n + 1) / 2) / (n * (len(pdf) - n))
+    assert abs(stats.roc_auc(rows, "score", "label")[2] - expected) < 1e-9
+    placed = stats.positions(rows, ["label"], ["score", "id"])
+    groups = placed.groupBy("label").agg(
+        F.count("*").alias("n"), F.countDistinct(stats.POSITION).alias("distinct"), F.max(stats.POSITION).alias("last"))
+    assert all(g.n == g["distinct"] == g["last"] + 1 for g in groups.collect())
