@@ -80,8 +80,8 @@ def iso_date(text: Column | str) -> Column:
 
 
 def utf8_text(data: Column | str) -> Column:
-    """Binary payload decoded as UTF-8 text."""
-    return F.decode(_col(data), "UTF-8")
+    """Binary payload decoded as UTF-8 text; bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(_col(data).cast("string"))
 
 
 # Conversions for ``cast_columns``: a type name to the lenient parser of text.

@@ -1,9 +1,7 @@
 """Personal-data checks and masks for customer records.
 
 Masks are plain ``regexp_replace`` expressions evaluated in the JVM.
-The defaults mask every address and number; ``compat=True`` gives the
-narrower legacy patterns (which leave one-letter local parts and phones
-with separators unmasked) for comparison with older outputs.
+They mask every address and number, whatever its length or separators.
 """
 
 from __future__ import annotations
@@ -27,26 +25,20 @@ def is_email(c: Column | str) -> Column:
     return _col(c).rlike(EMAIL_PATTERN)
 
 
-def mask_email(c: Column | str, compat: bool = False) -> Column:
+def mask_email(c: Column | str) -> Column:
     """Keep up to two local characters, then ``***``, then ``@`` and the domain.
 
     ``john.doe@example.com`` gives ``jo***@example.com``; ``a@example.com``
     gives ``a***@example.com``. Text without a local part is unchanged.
-    With ``compat`` a one-character local part is left as is.
     """
-    if compat:
-        return F.regexp_replace(_col(c), r"^(.{2}).*(@.*)", "$1***$2")
     return F.regexp_replace(_col(c), r"(?s)^([^@]{1,2})[^@]*(@.*)$", "$1***$2")
 
 
-def mask_phone(c: Column | str, compat: bool = False) -> Column:
+def mask_phone(c: Column | str) -> Column:
     """``XXXXXX`` followed by the last four digits of the number.
 
     Separators and prefixes are ignored: ``+1-555-010-0123`` and ``5550100123``
-    both give ``XXXXXX0123``. NULL stays NULL. With ``compat`` only runs of ten
-    digits are rewritten, so numbers with separators pass unmasked.
+    both give ``XXXXXX0123``. NULL stays NULL.
     """
-    if compat:
-        return F.regexp_replace(_col(c), r"\d{6}(\d{4})", "XXXXXX$1")
     digits = F.regexp_replace(_col(c), r"[^0-9]", "")
     return F.concat(F.lit(PHONE_MASK), F.right(digits, F.lit(4)))

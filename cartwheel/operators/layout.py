@@ -26,11 +26,18 @@ def _positions(df: DataFrame, group: list[str]) -> DataFrame:
         "__offset", F.coalesce(F.sum("__n").over(
             Window.partitionBy(*group).orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0))).drop("__n")
-    return local.join(offsets, [*group, "__split"]) \
+    return _join_with_nulls(local, offsets, [*group, "__split"]) \
         .withColumn(ROW_POSITION, F.col("__offset") + F.col("__rn")) \
         .drop("__split", "__mono", "__rn", "__offset")
 
 
+def _join_with_nulls(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a table that has every key of ``rows``, NULL keys included."""
+    renamed = table.withColumnsRenamed({k: f"__key_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    return rows.join(renamed, same).drop(*[f"__key_{k}" for k in keys])
+
+
 def right_size(df: DataFrame, partition_by: list[str], target_rows: int) -> tuple[DataFrame, int]:
     """Arrange rows so each file holds at most ``target_rows`` rows.
 
@@ -125,6 +132,6 @@ def spread_for_write(df: DataFrame, partition_by: list[str], rows_per_file: int
         F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)), F.lit(1)).cast("int").alias("__slots"))
     tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     spread_key = F.col(key) if key else F.struct(*[F.col(c) for c in df.columns])
-    slotted = df.join(F.broadcast(counts), partition_by, "left") \
+    slotted = _join_with_nulls(df, F.broadcast(counts), partition_by) \
         .withColumn("__slot", F.pmod(F.xxhash64(spread_key), F.col("__slots")))
     return slotted.repartition(tasks, *partition_by, "__slot").drop("__slots", "__slot")

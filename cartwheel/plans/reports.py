@@ -281,7 +281,7 @@ def quality_report(order_changes: DataFrame, web_events: DataFrame, crm_exports:
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    rate = F.col("passed").cast("double") / F.col("checked").cast("double")
+    rate = F.try_divide(F.col("passed").cast("double"), F.col("checked").cast("double"))
     return report.withColumn("pass_rate", rate) \
         .withColumn("alert", F.col("pass_rate") < F.lit(threshold)).select(*REPORT_COLUMNS)
 

@@ -50,17 +50,17 @@ def test_latest_per_key_breaks_ties_by_second_column(spark):
 
 def test_masks(spark):
     # Made-up contact details for the test.
-    df = spark.createDataFrame([("john.doe@example.com", "+1-555-123-4567"), ("a@example.com", "5550100123"),
-                                ("ab@example.com", "+1-555-010-0123"), (None, None)], "email string, phone string")
-    rows = df.select(privacy.mask_email("email").alias("e"), privacy.mask_phone("phone").alias("p"),
-                     privacy.mask_email("email", compat=True).alias("ec"),
-                     privacy.mask_phone("phone", compat=True).alias("pc")).collect()
-    assert rows[0].e == "jo***@example.com" and rows[0].p == "XXXXXX4567"
-    assert rows[1].e == "a***@example.com" and rows[1].p == "XXXXXX0123"
-    assert rows[2].e == "ab***@example.com" and rows[2].p == "XXXXXX0123"
-    assert rows[1].ec == "a@example.com"
-    assert rows[0].pc == "+1-555-123-4567" and rows[1].pc == "XXXXXX0123"
-    assert rows[3].e is None and rows[3].p is None
+    df = spark.createDataFrame([("mira.quill@example.org", "(201) 555-0148"), ("z@example.org", "2015550171"),
+                                (None, None)], "email string, phone string")
+    rows = df.select(privacy.mask_email("email").alias("e"), privacy.mask_phone("phone").alias("p")).collect()
+    assert [(r.e, r.p) for r in rows] == [
+        ("mi***@example.org", "XXXXXX0148"), ("z***@example.org", "XXXXXX0171"), (None, None)]
+
+
+def test_payload_cut_inside_a_character_is_still_text(spark):
+    df = spark.createDataFrame([(bytearray("né".encode()[:-1]),), (bytearray(b"ok"),), (None,)], "data binary")
+    got = [r.t for r in df.select(parsing.utf8_text("data").alias("t")).collect()]
+    assert got == ["n\ufffd", "ok", None]
 
 
 def test_email_shape(spark):

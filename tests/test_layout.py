@@ -100,3 +100,12 @@ def test_compacting_ingested_events_keeps_partition_counts(spark, small_dir, scr
         return sorted(tuple(r) for r in df.groupBy("ingest_date").count().collect())
 
     assert per_part(out) == per_part(raw)
+
+
+def test_rows_without_partition_value_are_kept_and_spread(spark, scratch):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, F.lit("a")).alias("day"))
+    compact(rows, f"{scratch}/compacted", ["day"], 500)
+    assert spark.read.parquet(f"{scratch}/compacted").count() == 3000
+    spread = spread_for_write(rows, ["day"], 100)
+    assert spread.count() == 3000
+    assert spread.where("day is null").select(F.spark_partition_id()).distinct().count() > 1
