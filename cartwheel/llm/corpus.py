@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.sources.store import new_run_id, shared_root
 from cartwheel.sources.tables import read_table
 
+#: Python workers get and return texts in batches of about so many bytes, whatever their number of rows.
+BATCH_BYTES = 4 << 20
+
+
+def map_batches(
+    df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
+) -> DataFrame:
+    """`df.mapInArrow(run, schema)` with batches bounded by bytes, so long texts don't fill the memory.
+
+    Spark has this bound as a setting of the session, which stays at BATCH_BYTES afterwards.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a corpus folder: doc_id, text, lang, source, n_chars."""

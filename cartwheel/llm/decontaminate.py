@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cartwheel.llm.corpus import documents, written
+from cartwheel.llm.corpus import documents, map_batches, written
 from cartwheel.sources.tables import read_table
 
 WINDOW = 13
@@ -190,7 +190,7 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, words_per_pass: int =
                     [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(all_spans, pa.list_(pa.int32())),
                      pa.array(all_items, pa.list_(pa.string()))], ["doc", "n_words", "spans", "items"])
 
-        rows = (written(rows, "benchmark-matches") if number else rows).mapInArrow(run, rows.schema)
+        rows = (written(rows, "benchmark-matches") if number else rows).transform(map_batches, run, rows.schema)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: x - total)
     return rows.withColumn("n_hit", n_hit).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words")))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.llm.bytescan import (
     ASCII_WHITESPACE, byte_class, lower_ascii, mix, shingle_hashes, span_hashes, text_bytes, word_spans)
-from cartwheel.llm.corpus import documents, written
+from cartwheel.llm.corpus import documents, map_batches, written
 
 WIDTH = 5
 #: Sets are first judged by the runs whose hash falls into this share of all hashes.
@@ -128,12 +128,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document."""
     texts = docs.select("doc_id", "text")
     sets = written(
-        texts.mapInArrow(_set_rows, "doc_id long, n long, print_a long, print_b long, judged long"), "shingle-sets")
+        texts.transform(map_batches, _set_rows, "doc_id long, n long, print_a long, print_b long, judged long"), "shingle-sets")
     classes = sets.where("n > 0").groupBy("n", "print_a", "print_b").agg(
         F.min("doc_id").alias("id"), F.first("judged").alias("judged"))
 
     # Documents with enough shared runs among the judged ones.
-    judged = texts.mapInArrow(_run_rows(JUDGED), "doc_id long, runs array<long>")
+    judged = texts.transform(map_batches, _run_rows(JUDGED), "doc_id long, runs array<long>")
     seen = Window.partitionBy("run")
     shared = (
         judged.select("doc_id", F.explode("runs").alias("run"))
@@ -148,7 +148,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Their runs that another of them has too; rarest first, these follow the runs of their own.
     runs = (
         texts.join(hopeful.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text")
-        .mapInArrow(_run_rows(1), "doc_id long, runs array<long>")
+        .transform(map_batches, _run_rows(1), "doc_id long, runs array<long>")
         .select(F.col("doc_id").alias("id"), F.explode("runs").alias("run"))
         .withColumn("df", F.count("*").over(seen)).where("df > 1")
     )

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.llm.bytescan import byte_class, lower_ascii, mix, shingle_hashes, span_hashes, text_bytes, word_spans
-from cartwheel.llm.corpus import documents
+from cartwheel.llm.corpus import documents, map_batches
 
 WIDTH = 5
 BANDS = 8
@@ -137,7 +137,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFra
                     ["doc_id", "license", "contained", "first_word", "last_word"])
                 i = last
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return docs.select("doc_id", "text").transform(map_batches, run, SCHEMA)
 
 
 def scan_licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:

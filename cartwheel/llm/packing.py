@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from cartwheel.llm.corpus import documents, written
+from cartwheel.llm.corpus import documents, map_batches, written
 from cartwheel.llm.tokens import load_encoder
 
 SEQUENCE = 2048
@@ -56,7 +56,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) ->
                 [pa.array(column, kind) for column, kind in zip(columns, kinds)],
                 ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES_SCHEMA)
+    return docs.select("doc_id", "text").transform(map_batches, run, PIECES_SCHEMA)
 
 
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

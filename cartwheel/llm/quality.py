@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.bytescan import ASCII_WHITESPACE, byte_class, span_hashes, text_bytes, word_spans
-from cartwheel.llm.corpus import documents
+from cartwheel.llm.corpus import documents, map_batches
 from cartwheel.sources.tables import read_table
 
 #: At most so many labelled documents are gathered to fit the field.
@@ -200,7 +200,7 @@ def train_quality(texts: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
                 [batch.column("quality"), *(pa.array([p[k] for p in parts], pa.binary()) for k in (0, 1))],
                 ["quality", "features", "lengths"])
 
-    rows = chosen.mapInArrow(run, "quality double, features binary, lengths binary").collect()
+    rows = chosen.transform(map_batches, run, "quality double, features binary, lengths binary").collect()
     lengths = [np.frombuffer(row.lengths, "<f4") for row in rows]
     first = np.cumsum([0, *map(len, lengths)])
     features = np.frombuffer(b"".join(row.features for row in rows), "<f4").reshape(-1, FEATURES).astype(float)
@@ -217,14 +217,14 @@ def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
             data, offsets = text_bytes(batch.column("doc").field("text"))
             scores, i = [], 0
             while i < len(batch):
-                last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 20), "right")) - 1)
+                last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 19), "right")) - 1)
                 scores.append(shared.value.scores(
                     data[offsets[i] : offsets[last]], offsets[i : last + 1] - offsets[i]))
                 i = last
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(np.concatenate([*scores, []]))], ["doc", "score"])
 
-    return rows.mapInArrow(run, rows.withColumn("score", F.lit(0.0)).schema)
+    return rows.transform(map_batches, run, rows.withColumn("score", F.lit(0.0)).schema)
 
 
 def is_held_out(doc_id: str = "doc_id"):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.llm.bytescan import BLOCK, _tables, mix, span_hashes, text_bytes
-from cartwheel.llm.corpus import documents, written
+from cartwheel.llm.corpus import documents, map_batches, written
 
 LENGTH = 200
 ANCHOR = 32
@@ -206,7 +206,7 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     texts = docs.select(_record().alias("ref"), "text")
     group, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "fragment")
     judged = (
-        texts.mapInArrow(_fragment_rows, FRAGMENTS)
+        texts.transform(map_batches, _fragment_rows, FRAGMENTS)
         .repartition("anchor")
         .withColumn("whole", (F.count("*").over(same) > 1) | F.max("known").over(same))
         .withColumn("copy", F.row_number().over(same.orderBy("ref", "start")))
@@ -222,9 +222,9 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
         "repeated-edges")
     indexed = (
         edges.where(F.col("crowd") <= CROWD).repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_index_rows, "ref long, start long, stop long")
+        .transform(map_batches, _index_rows, "ref long, start long, stop long")
     )
-    strings = edges.where(F.col("crowd") > CROWD).mapInArrow(_string_rows, "string long, ref long, start long")
+    strings = edges.where(F.col("crowd") > CROWD).transform(map_batches, _string_rows, "string long, ref long, start long")
     again = strings.groupBy("string").count().where("count > 1")
     counted = strings.join(again, "string").select("ref", "start", (F.col("start") + LENGTH).alias("stop"))
     found = judged.where("whole").select("ref", "start", "stop").unionByName(indexed).unionByName(counted)
@@ -256,7 +256,7 @@ def kept_bytes(docs: DataFrame) -> DataFrame:
                 ["doc", "kept", "n_spans"])
 
     schema = joined.select("doc", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_spans")).schema
-    return joined.mapInArrow(run, schema)
+    return joined.transform(map_batches, run, schema)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import lru_cache
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 60_000
 
 
 class _NotAlone(Exception):
