@@ -21,7 +21,8 @@ MONEY = DecimalType(18, 6)
 
 # Event timestamps: ISO 8601 with Z or an offset (fraction optional), or
 # "YYYY-MM-DD HH:MM:SS" meaning UTC.
-ISO_WITH_ZONE = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
+ISO_WITH_ZONE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+                 r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
 SPACE_SEPARATED = "yyyy-MM-dd HH:mm:ssXXX"
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -57,7 +58,9 @@ def truncated_int(text: Column | str) -> Column:
     ``"12.7"`` gives 12, ``"-3.9"`` gives -3; text beyond the 32-bit range,
     ``"n/a"`` and the empty string give NULL.
     """
-    return _col(text).try_cast(DecimalType(38, 9)).try_cast("int")
+    # Long fractions are cut first, since casts would round them up.
+    short = F.regexp_replace(_col(text), r"(\.[0-9]{5})[0-9]+\s*$", "$1")
+    return short.try_cast(DecimalType(38, 9)).try_cast("int")
 
 
 def event_time(text: Column | str) -> Column:
@@ -68,7 +71,7 @@ def event_time(text: Column | str) -> Column:
     """
     s = _col(text)
     return F.coalesce(
-        F.try_to_timestamp(s, F.lit(ISO_WITH_ZONE)),
+        F.when(s.rlike(ISO_WITH_ZONE), s.try_cast("timestamp")),
         F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(SPACE_SEPARATED)),
     )
 

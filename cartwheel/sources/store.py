@@ -23,7 +23,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.operators.layout import spread_for_write
 
@@ -201,8 +201,8 @@ class TableStore:
         write_text(self.spark, f"{target}/{self.PUBLISHED}", note)
         return target
 
-    def read_batches(self, table: str, schema=None) -> DataFrame:
-        """All published micro-batches of a per-batch table.
+    def read_batches(self, table: str, schema=None, number: str | None = None) -> DataFrame:
+        """All published micro-batches of a per-batch table, with the batch number in column ``number``.
 
         Batch folders sit under one table root as ``batch=<id>-<run>``, so the
         published ones are read together, with the table's own partition
@@ -214,7 +214,10 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"table {table!r} has no published batch in {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("batch")
+        rows = self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+        if number:
+            rows = rows.withColumn(number, F.substring_index("batch", "-", 1).cast("long"))
+        return rows.drop("batch")
 
     # tables republished per partition value ---------------------------------
     PARTS_MANIFEST = "_partitions"

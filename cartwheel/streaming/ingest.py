@@ -14,8 +14,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
+from cartwheel.functions.parsing import utf8_text
 from cartwheel.operators import history as H
 from cartwheel.operators.quality import passes_all, violation_metrics
 from cartwheel.plans import silver
@@ -49,19 +50,27 @@ def infer_schema(spark: SparkSession, path: str, fmt: str, location: str,
 
     The first call infers it with a batch read and stores ``StructType.json()``
     in a small file; later calls reuse the stored schema, so incremental reads
-    do not depend on which files happen to be present.
+    do not depend on which files happen to be present. CSV fields stay text, as
+    delivered: guessed types would drop leading zeros and trailing digits.
     """
     stored = f"{location.rstrip('/')}/schema.json"
     if path_exists(spark, stored):
         return StructType.fromJson(json.loads(read_text(spark, stored)))
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if fmt in ("json", "csv"):
-        reader = reader.option("inferSchema", "true") if fmt == "csv" else reader
-    schema = reader.load(path).schema
+    schema = spark.read.format(fmt).options(**(options or {})).load(path).schema
     write_text(spark, stored, schema.json())
     return schema
 
 
+def declared_first(declared: StructType, inferred: StructType) -> StructType:
+    """The declared fields, then whatever else the landing files were found to hold.
+
+    A declared field is read from every file that has it, even if the files seen
+    when the schema was inferred did not, and its type never depends on them.
+    """
+    names = set(declared.fieldNames())
+    return StructType(declared.fields + [f for f in inferred.fields if f.name not in names])
+
+
 def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A schema as rows: position, column name, type and nullability."""
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(schema.fields)]
@@ -118,15 +127,19 @@ def spark_of(df: DataFrame) -> SparkSession:
 
 
 def drain(query: StreamingQuery, table: str, path: str) -> IngestResult:
-    """Wait for an ``availableNow`` query and total its observed metrics."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query and total its observed metrics.
+
+    A query remembers only its latest progress reports, so they are gathered while it runs.
+    """
+    batches = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(0.5)
+        batches.update((p.batchId, p) for p in query.recentProgress if p.numInputRows)
     if query.exception():
         raise query.exception()
-    result = IngestResult(table=table, path=path)
-    for progress in query.recentProgress:
-        if progress.numInputRows is None:
-            continue
-        result.batches += 1
+    result = IngestResult(table=table, path=path, batches=len(batches))
+    for progress in batches.values():
         result.input_rows += int(progress.numInputRows)
         for metrics in (progress.observedMetrics or {}).values():
             for name, value in metrics.asDict().items():
@@ -148,6 +161,10 @@ def _with_rule_counts(df: DataFrame, rules, name: str) -> DataFrame:
 ORDER_LANDING_SCHEMA = StructType(silver.ORDER_CHANGE_SCHEMA.fields + [
     StructField("landing_file", StringType()), StructField("landed_at", TimestampType())])
 
+# Event fields as every landing file may deliver them; a file without one gives NULL in it.
+EVENT_LANDING_SCHEMA = StructType([
+    StructField(name, DoubleType() if name == "event_value" else StringType()) for name in silver.EVENT_FIELDS])
+
 RAW_ORDER_COLUMNS = silver.CHANGE_COLUMNS + ["ingest_timestamp", "ingest_date", "source_file"]
 RAW_EVENT_COLUMNS = [c for c in silver.EVENT_FIELDS] + ["ingest_timestamp", "ingest_date", "source_file"]
 RAW_CUSTOMER_COLUMNS = silver.CUSTOMER_FIELDS + ["ingest_timestamp", "ingest_date", "source_file"]
@@ -177,18 +194,16 @@ def ingest_web_events(spark: SparkSession, landing: str, store: TableStore,
                       max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet") -> IngestResult:
     """Append landed events with lineage; keep rows with an id and a timestamp.
 
-    The file schema is inferred once and kept in the store; files from before
-    a column existed give NULL in it.
+    Event fields are read as declared, so it does not matter which files come first; files from
+    before a column existed give NULL in it. Only the lineage columns follow the inferred schema.
     """
-    schema = infer_schema(spark, landing, fmt, store.path("_schemas/web_events"))
+    schema = declared_first(
+        EVENT_LANDING_SCHEMA, infer_schema(spark, landing, fmt, store.path("_schemas/web_events")))
     stream = read_landing(spark, landing, fmt, schema, max_files)
-    for name in silver.EVENT_FIELDS:
-        if name not in stream.columns:
-            stream = stream.withColumn(name, F.lit(None).cast("string"))
     ts = F.current_timestamp()
     stamped = stream.select(
         *[F.col(c) for c in silver.EVENT_FIELDS],
-        F.col("landed_at") if "landed_at" in stream.columns else ts.alias("landed_at"),
+        F.col("landed_at").try_cast("timestamp").alias("landed_at") if "landed_at" in stream.columns else ts.alias("landed_at"),
         F.col("landing_file") if "landing_file" in stream.columns
         else F.col("_metadata.file_path").alias("landing_file"),
         ts.alias("ingest_timestamp"), F.to_date(ts).alias("ingest_date"),
@@ -203,7 +218,7 @@ def ingest_crm_exports(spark: SparkSession, landing: str, store: TableStore,
                        max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet") -> IngestResult:
     """Append CRM export rows with lineage; keep rows with an id and a well-formed email.
 
-    CSV exports are read with a header row; their schema is inferred once and kept.
+    CSV exports are read with a header row; their column names are read once and kept.
     """
     options = {"header": "true"} if fmt == "csv" else {}
     schema = infer_schema(spark, landing, fmt, store.path("_schemas/crm_exports"), options)
@@ -211,7 +226,7 @@ def ingest_crm_exports(spark: SparkSession, landing: str, store: TableStore,
     ts = F.current_timestamp()
     stamped = stream.select(
         *[F.col(c).cast("string") for c in silver.CUSTOMER_FIELDS],
-        F.col("exported_at") if "exported_at" in stream.columns else ts.alias("exported_at"),
+        F.col("exported_at").try_cast("timestamp").alias("exported_at") if "exported_at" in stream.columns else ts.alias("exported_at"),
         F.col("export_file") if "export_file" in stream.columns
         else F.col("_metadata.file_path").alias("export_file"),
         ts.alias("ingest_timestamp"), F.to_date(ts).alias("ingest_date"),
@@ -239,7 +254,7 @@ def ingest_stream_records(spark: SparkSession, stream_name: str | None, store: T
                           {"latestFirst": "false"})
     envelopes = stream.select(
         "partition_key", "sequence_number", F.col("arrival_ts").alias("kinesis_timestamp"),
-        F.decode("data", "UTF-8").alias("data"),
+        utf8_text("data").alias("data"),
         F.current_timestamp().alias("ingest_timestamp"),
         F.to_date("arrival_ts").alias("ingest_date"))
     kept = _with_rule_counts(envelopes, silver.RAW_STREAM_RULES, "raw_kinesis_stream")

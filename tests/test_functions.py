@@ -24,11 +24,13 @@ def test_event_time_is_a_timestamp(spark):
 def test_event_time_forms(spark):
     df = spark.createDataFrame([(s,) for s in [
         "2024-09-22T15:01:16.019+02:00", "2024-09-22T13:01:16.019Z", "2024-09-22T13:01:16Z",
-        "2024-09-22 13:01:16", "2024-02-30 10:00:00", "yesterday", "", "N/A", None]], "s string")
+        "2024-09-22 13:01:16", "2024-02-30 10:00:00", "yesterday", "", "N/A", None,
+        "2024-09-22T13:01:16.019123Z", "2024-09-22T15:01:16+0200", "2024-02-30T10:00:00Z"]], "s string")
     got = [r.t for r in df.select(parsing.event_time("s").alias("t")).collect()]
     assert got[0] == got[1] == dt.datetime(2024, 9, 22, 13, 1, 16, 19000)
     assert got[2] == got[3] == dt.datetime(2024, 9, 22, 13, 1, 16)
-    assert got[4:] == [None] * 5
+    assert got[4:9] == [None] * 5
+    assert got[9:] == [dt.datetime(2024, 9, 22, 13, 1, 16, 19123), dt.datetime(2024, 9, 22, 13, 1, 16), None]
 
 
 def test_first_delivery_keeps_two_of_three(spark):
@@ -197,3 +199,9 @@ def test_cast_columns_and_rankers(spark):
     got = sorted((r.g, r.rank, -1 if r.v is None else r.v) for r in rank_within(m, "g", "v").collect())
     assert got == [("a", 1, 10), ("a", 1, 10), ("a", 3, 5), ("a", 4, -1), ("b", 1, 1)]
     assert [r.v for r in top_k(m, "v", 3, "g").collect()] == [10, 10, 5]
+
+
+def test_long_fractions_are_cut_toward_zero(spark):
+    texts = ["12.9999999999", "-3.99999999999999999999999999999", "2147483647.9", "2147483648", "7."]
+    df = spark.createDataFrame([(s,) for s in texts], "s string")
+    assert [r.i for r in df.select(parsing.truncated_int("s").alias("i")).collect()] == [12, -3, 2147483647, None, 7]

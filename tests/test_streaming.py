@@ -187,3 +187,51 @@ def test_clean_customers_drop_personal_data_and_record_warnings(spark, data_dir,
     warnings = {r.metric: r.value for r in spark.read.parquet(store.path("clean_customers_warnings")).collect()}
     assert warnings["valid_country"] == out.filter(F.col("country").isNull()).count()
     assert out.count() == out.select("customer_id").distinct().count()
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+@pytest.mark.parametrize("runs", [1, 2])
+def test_fields_that_start_in_later_files_are_kept(spark, scratch, fmt, runs):
+    store = TableStore(spark, f"{scratch}/store")
+    early = spark.createDataFrame([ev("e1", "view", 1, 3.0)], EVENT_SCHEMA).drop("device")
+    late = spark.createDataFrame([ev("e2", "purchase", 2, 4.5)], EVENT_SCHEMA).withColumn("device", F.lit("tv"))
+    early.coalesce(1).write.format(fmt).save(f"{scratch}/landing/f1")
+    if runs == 2:
+        ingest.ingest_web_events(spark, f"{scratch}/landing/*", store, fmt=fmt)
+    late.coalesce(1).write.format(fmt).save(f"{scratch}/landing/f2")
+    ingest.ingest_web_events(spark, f"{scratch}/landing/*", store, fmt=fmt)
+    rows = spark.read.parquet(store.path("raw_events")).orderBy("event_id").collect()
+    assert [(r.event_id, r.event_value, r.device) for r in rows] == [("e1", 3.0, None), ("e2", 4.5, "tv")]
+
+
+def test_drop_counts_cover_more_batches_than_a_query_remembers(spark, scratch):
+    spark.range(0, 110, 1, 110).select(
+        F.when(F.col("id") % 2 == 0, F.col("id").cast("string")).alias("event_id"),
+        F.lit("2024-03-01 10:00:00").alias("event_timestamp")).write.parquet(f"{scratch}/landing")
+    result = ingest.ingest_web_events(
+        spark, f"{scratch}/landing", TableStore(spark, f"{scratch}/store"), max_files=1)
+    assert (result.batches, result.input_rows, result.dropped["valid_event_id"]) == (110, 110, 55)
+
+
+def test_csv_text_is_kept_as_delivered(spark, scratch):
+    # Made-up customer record for the test.
+    record = ("C7", "g@example.com", "0015550123", "000-00-0007", "1990-01-01", "France", "2024-01-02", "037", "10.50")
+    spark.createDataFrame([record], silver.CUSTOMER_FIELDS).coalesce(1) \
+        .write.option("header", "true").csv(f"{scratch}/crm/export1")
+    store = TableStore(spark, f"{scratch}/store")
+    ingest.ingest_crm_exports(spark, f"{scratch}/crm/*", store, fmt="csv")
+    assert tuple(spark.read.parquet(store.path("raw_customers")).select(*silver.CUSTOMER_FIELDS).first()) == record
+
+
+def test_an_earlier_delivery_in_a_later_batch_replaces_the_row(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    arrivals = [[ev("e1", "click", 5), ev("e2", "view", 5), ev("e3", "view", 5)],
+                [ev("e1", "view", 2), ev("e2", "signup", 2), ev("e3", "click", 8)],
+                [ev("e1", "search", 1)]]
+    for n, rows in enumerate(arrivals):
+        land(spark, rows, f"{scratch}/landing/{n}")
+        ingest.ingest_web_events(spark, f"{scratch}/landing/*/*", store)
+        silver_streams.clean_events_stream(spark, store)
+    got = silver_streams.read_clean_events(spark, store).select("event_id", "event_type").collect()
+    # e2's first delivery has an unknown type, so its later one goes too.
+    assert sorted(map(tuple, got)) == [("e1", "search"), ("e3", "view")]
