@@ -1,16 +1,42 @@
-"""Churn-model jobs over a landing folder: one function per step of the training run."""
+"""Churn-model jobs over a landing folder: one function per step of the training run.
+
+The daily training job and the run log always train anew. The jobs that show
+one step (evaluation, scoring, importances, registration) look at the latest
+run of this process when it was trained on exactly the same feature values,
+and train when there is none.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.ml import prep, train
 from cartwheel.sources.store import TableStore
 
+# The latest run and the contents of the features that it was trained on.
+_latest: tuple[tuple, train.TrainingRun] | None = None
+
+
+def _contents(features: DataFrame) -> tuple:
+    """Row count and sum of row hashes over the columns that training reads."""
+    columns = ["customer_id", "is_churned", *prep.NUMERIC, *prep.CATEGORICAL]
+    row_hash = F.xxhash64(*columns).cast("decimal(20,0)")
+    return tuple(features.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
+
+
+def _new_run(spark: SparkSession, features: DataFrame, store: TableStore) -> train.TrainingRun:
+    global _latest
+    contents = _contents(features)
+    run = train.train_run(spark, features, store)
+    _latest = (contents, run)
+    return run
+
 
 def _run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> train.TrainingRun:
-    store = store or TableStore.for_run(spark)
-    return train.train_run(spark, prep.features_frame(spark, data_dir), store)
+    features = prep.features_frame(spark, data_dir)
+    if _latest is not None and _latest[0] == _contents(features):
+        return _latest[1]
+    return _new_run(spark, features, store or TableStore.for_run(spark))
 
 
 def churn_gbt_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +69,7 @@ def churn_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def training_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_run(spark)
-    run = _run(spark, data_dir, store)
+    run = _new_run(spark, prep.features_frame(spark, data_dir), store)
     cv = train.run_cross_validation(run)
     rows = train.run_log_rows(run, cv, train.evaluate(run), train.importances(run.model))
     return train.append_run_log(spark, store, rows)

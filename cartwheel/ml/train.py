@@ -4,16 +4,14 @@ The model is one Spark ML ``PipelineModel``: category indexing, exact median
 imputation, population scaling, vector assembly and gradient-boosted trees,
 all fitted on training rows only and saved together. Fold fits run as
 concurrent Spark jobs from driver threads; no step gathers rows onto the
-driver. Fitted models of a process are kept by the feature data they came
-from, so the scoring, evaluation and registration steps of one training run
-reuse its fit instead of repeating it.
+driver. ``train_run`` always fits anew and returns a ``TrainingRun``; the
+evaluation, scoring and registration steps take that run as an argument.
 """
 
 from __future__ import annotations
 
 import json
 import statistics
-import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -145,26 +143,13 @@ class TrainingRun:
     training_rows: int
     test_rows: int
     settings: GbtSettings
-    metrics: dict = field(default_factory=dict)
-
-
-_RUNS: dict[tuple, TrainingRun] = {}
-_CV: dict[tuple, list] = {}
-_LOCK = threading.Lock()
-
-
-def _data_key(features: DataFrame, settings: GbtSettings) -> tuple:
-    """The feature table's input files and the settings identify a fit."""
-    return (tuple(sorted(features.inputFiles())), settings)
+    # Cross-validation results by the settings of their fits.
+    validated: dict[GbtSettings, list[tuple[int, int, float]]] = field(default_factory=dict)
 
 
 def train_run(spark: SparkSession, features: DataFrame, store: TableStore,
-              settings: GbtSettings = GbtSettings(), reuse: bool = True) -> TrainingRun:
-    """Split, fit on the training part and save the model (reused within a process)."""
-    key = _data_key(features, settings)
-    with _LOCK:
-        if reuse and key in _RUNS:
-            return _RUNS[key]
+              settings: GbtSettings = GbtSettings()) -> TrainingRun:
+    """Split, fit on the training part and save the model, under a new run id."""
     split = prep.stratified_split(features)
     split_path = store.replace(split, "churn_split")
     split = spark.read.parquet(split_path)
@@ -177,22 +162,15 @@ def train_run(spark: SparkSession, features: DataFrame, store: TableStore,
     run = TrainingRun(run_id, PipelineModel.load(model_path), model_path, split, train.count(), test_rows,
                       settings)
     train.unpersist()
-    with _LOCK:
-        _RUNS[key] = run
     return run
 
 
 def run_cross_validation(run: TrainingRun, settings: GbtSettings | None = None) -> list[tuple[int, int, float]]:
     """Cross-validation of a run's training part, computed once per run and settings."""
     settings = settings or run.settings
-    key = (run.run_id, settings)
-    with _LOCK:
-        if key in _CV:
-            return _CV[key]
-    cv = cross_validate(run.split.filter(F.col("split") == "train"), settings)
-    with _LOCK:
-        _CV[key] = cv
-    return cv
+    if settings not in run.validated:
+        run.validated[settings] = cross_validate(run.split.filter(F.col("split") == "train"), settings)
+    return run.validated[settings]
 
 
 def train_summary(spark: SparkSession, run: TrainingRun) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cartwheel.ml import prep, stats, train
+from cartwheel.ml import jobs, prep, stats, train
 from cartwheel.sources.store import TableStore
 
 
@@ -146,3 +146,33 @@ def test_ranks_and_auc_are_exact_with_many_distinct_scores(spark):
     groups = placed.groupBy("label").agg(
         F.count("*").alias("n"), F.countDistinct(stats.POSITION).alias("distinct"), F.max(stats.POSITION).alias("last"))
     assert all(g.n == g["distinct"] == g["last"] + 1 for g in groups.collect())
+
+
+def test_runs_are_new_and_pass_through_registration_and_promotion(spark, scratch):
+    """Every training has its own id, and the promoted version is that of the run."""
+    df = _labelled(spark, 300)
+    for c in prep.NUMERIC:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("double"))
+    store = TableStore(spark, f"{scratch}/store")
+    settings = train.GbtSettings(trees=3, depth=2)
+    first, second = (train.train_run(spark, df, store, settings) for _ in range(2))
+    assert first.run_id != second.run_id and first.training_rows == 240 and first.test_rows == 60
+    assert [train.register_version(spark, store, run) for run in (first, second)] == [1, 2]
+    assert train.promote(spark, store, second, 0.9) == train.STAGING
+    stages = {r.run_id: r.stage for r in train.versions_table(spark, store).collect()}
+    assert stages == {first.run_id: train.NO_STAGE, second.run_id: train.STAGING}
+
+
+def test_step_jobs_train_again_when_values_change(spark, scratch, monkeypatch):
+    df = _labelled(spark, 40)
+    for c in prep.NUMERIC:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("double"))
+    frames = [df, df.repartition(3), df.withColumn("total_revenue", F.col("total_revenue") + 1)]
+    monkeypatch.setattr(jobs, "_latest", None)
+    monkeypatch.setattr(train, "train_run", lambda *args: object())
+    monkeypatch.setattr(prep, "features_frame", lambda *args: frames.pop(0))
+    store = TableStore(spark, f"{scratch}/store")
+    first, same, changed = (jobs._run(spark, "", store) for _ in range(3))
+    assert first is same and changed is not first
