@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from cartwheel.functions.parsing import plain_decimal
+from cartwheel.functions.parsing import QUANTITY, plain_decimal
 
 # Value segments by total revenue: lower bound and label, highest first.
 SEGMENT_TIERS = ((10000, "VIP"), (1000, "High Value"), (100, "Regular"))
@@ -21,8 +21,11 @@ def _col(c: Column | str) -> Column:
 
 
 def line_revenue(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
-    """Exact decimal revenue of an order line: quantity times the plain price."""
-    return _col(quantity) * plain_decimal(unit_price)
+    """Exact decimal revenue of an order line: quantity times the plain price.
+
+    NULL when the quantity has over ten digits or the price over eighteen before the point.
+    """
+    return _col(quantity).try_cast(QUANTITY) * plain_decimal(unit_price)
 
 
 def as_money(c: Column) -> Column:

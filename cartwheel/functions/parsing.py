@@ -17,7 +17,10 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # Money and prices are summed as exact decimals and turned into doubles last,
 # so totals do not depend on the order in which partitions are combined.
-MONEY = DecimalType(18, 6)
+# Eighteen digits before the point and nine after it leave room for a quantity
+# of ten digits within the 38 digits of a decimal.
+MONEY = DecimalType(27, 9)
+QUANTITY = DecimalType(10, 0)
 
 # Event timestamps: ISO 8601 with Z or an offset (fraction optional), or
 # "YYYY-MM-DD HH:MM:SS" meaning UTC.

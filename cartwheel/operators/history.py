@@ -39,10 +39,6 @@ ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "unit_pric
 # compared in this order, greatest wins.
 ORDER_TIE_BREAK = ("status", "unit_price", "quantity", "customer_id", "product_id")
 
-# Truncate times up to this many are placed in the plan as a literal array;
-# beyond it an exact per-day window handles them.
-MAX_INLINE_TRUNCATES = 10_000
-
 
 def operation_rank(op_col: str = "operation"):
     """DELETE 3, UPDATE 2, INSERT 1: the precedence of tied changes."""
@@ -158,49 +154,25 @@ def scd2(resolved: DataFrame, key: str = ORDER_KEY, sequence: str = ORDER_SEQUEN
 
 
 def close_at_truncates(versions: DataFrame, truncates: DataFrame) -> DataFrame:
-    """End each version at the first truncate after its start, if earlier."""
+    """End each version at the first truncate after its start, if earlier.
+
+    A lookup with one row per calendar day lists the truncates that can be the
+    next one for a version starting that day: those of the day itself and the
+    first one after it, or, on a day without any, those of the next day that
+    has some. Versions meet it in an equi-join on their start day.
+    """
     times = truncates.select(F.col(truncates.columns[0]).cast("timestamp").alias("t")) \
-        .filter(F.col("t").isNotNull()).distinct()
-    count = times.count()
-    if count == 0:
+        .filter(F.col("t").isNotNull())
+    first_day = times.agg(F.to_date(F.min("t"))).first()[0]
+    if first_day is None:
         return versions
-    if count <= MAX_INLINE_TRUNCATES:
-        values = sorted(r.t for r in times.collect())
-        arr = F.array(*[F.lit(v) for v in values])
-        nxt = F.array_min(F.filter(arr, lambda t: t > F.col(START)))
-    else:
-        return _close_at_truncates_by_day(versions, times)
-    end = F.when(nxt.isNull(), F.col(END)).when(F.col(END).isNull(), nxt).otherwise(F.least(F.col(END), nxt))
-    return versions.withColumn(END, end)
-
-
-def _close_at_truncates_by_day(versions: DataFrame, times: DataFrame) -> DataFrame:
-    """Exact next-truncate lookup for very many truncates, without pairing rows.
-
-    Within a day, a window over that day's version starts and truncates finds
-    the next truncate. Across days, a lookup with one row per calendar day
-    (bounded by the calendar, not by the data) gives the first truncate of the
-    next day that has one; it is equi-joined on the version's start day.
-    """
-    cols = versions.columns
-    probe = versions.select(F.lit(True).alias("__probe"), F.to_date(START).alias("__d"),
-                            F.col(START).alias("__at"), *[F.col(c) for c in cols])
-    marks = times.select(F.lit(False).alias("__probe"), F.to_date("t").alias("__d"),
-                         F.col("t").alias("__at"))
-    w = (Window.partitionBy("__d").orderBy("__at", F.col("__probe").desc())
-         .rowsBetween(1, Window.unboundedFollowing))
-    same_day = F.min(F.when(~F.col("__probe"), F.col("__at"))).over(w)
-    within = (probe.unionByName(marks, allowMissingColumns=True)
-              .withColumn("__same", same_day).filter("__probe"))
-    # One row per calendar day that has a version start or a truncate.
-    first_of_day = times.groupBy(F.to_date("t").alias("__d")).agg(F.min("t").alias("__first"))
-    days = (versions.select(F.to_date(START).alias("__d")).distinct()
-            .unionByName(first_of_day.select("__d")).distinct()
-            .join(first_of_day, "__d", "left"))
-    later = days.withColumn("__later", F.min("__first").over(
-        Window.orderBy("__d").rowsBetween(1, Window.unboundedFollowing))).select("__d", "__later")
-    joined = within.join(F.broadcast(later), "__d", "left")
-    nxt = F.coalesce(F.col("__same"), F.col("__later"))
-    end = (F.when(nxt.isNull(), F.col(END)).when(F.col(END).isNull(), nxt)
-           .otherwise(F.least(F.col(END), nxt)))
-    return joined.withColumn(END, end).select(*cols)
+    days = Window.orderBy("day")
+    by_day = (times.groupBy(F.to_date("t").alias("day"))
+              .agg(F.array_sort(F.collect_set("t")).alias("times"))
+              .select("day", F.array_append("times", F.lead(F.col("times")[0]).over(days)).alias("__times"),
+                      F.coalesce(F.date_add(F.lag("day").over(days), 1), F.col("day")).alias("since")))
+    lookup = by_day.select("__times", F.explode(F.sequence("since", "day")).alias("__day"))
+    start_day = F.greatest(F.to_date(START), F.lit(first_day))
+    following = F.array_min(F.filter("__times", lambda t: t > F.col(START)))
+    return (versions.withColumn("__day", start_day).join(lookup, "__day", "left")
+            .withColumn(END, F.least(F.col(END), following)).select(*versions.columns))

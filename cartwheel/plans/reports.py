@@ -190,25 +190,17 @@ def late_arrival_report(landed: DataFrame) -> DataFrame:
                       _hours(F.col("__max_us")).alias("max_lateness_hours"))
 
 
-def approx_daily_unique_customers(events: DataFrame, rsd: float = 0.01,
-                                  exact_below: int = 1000) -> DataFrame:
-    """Distinct customers per day from a HyperLogLog++ sketch.
+def approx_daily_unique_customers(events: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Distinct customers per day from a theta sketch of ``2 ** lg_entries`` hashes.
 
-    The sketch's relative error is ``rsd``. Days whose estimate is below
-    ``exact_below`` are recounted exactly, which costs little because those
-    days are small, so small days are always exact.
+    A day with fewer distinct customers than that is counted exactly; on busier
+    days the standard error is ``1 / sqrt(2 ** lg_entries)``, 0.8% by default.
     """
-    rows = events.filter(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull()) \
-        .select("event_date", "customer_id")
-    approx = rows.groupBy("event_date").agg(
+    rows = events.filter(F.col("event_date").isNotNull() & F.col("customer_id").isNotNull())
+    sketch = F.theta_sketch_agg("customer_id", lg_entries)
+    return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("customer_id", rsd).alias("__approx"))
-    small = approx.filter(F.col("__approx") < exact_below).select("event_date")
-    exact = rows.join(small, "event_date", "left_semi").groupBy("event_date") \
-        .agg(F.count_distinct("customer_id").alias("__exact"))
-    return approx.join(exact, "event_date", "left").select(
-        "event_date", "events",
-        F.coalesce(F.col("__exact"), F.col("__approx")).cast("bigint").alias("approx_customers"))
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_customers"))
 
 
 # --------------------------------------------------------------------------
@@ -234,17 +226,23 @@ def stream_latency_percentiles(stream_events: DataFrame, accuracy: int = 10_000)
 def stream_user_activity_daily(stream_events: DataFrame) -> DataFrame:
     """Per user and day: actions, distinct actions, checkouts, arrivals, median latency.
 
-    The lower median is ``percentile_disc(0.5)``, exact; its buffer holds one
-    count per distinct latency value, not one entry per record.
+    Records are first counted per latency and action, so a busy user arrives
+    reduced; the exact lower median is then the first latency whose running
+    count reaches half of the day's, in a window that can spill.
     """
-    return stream_events.groupBy("user_id", "event_date").agg(
-        F.count(F.lit(1)).alias("records"),
+    counted = stream_events.groupBy("user_id", "event_date", "latency_ms", "action").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("kinesis_timestamp").alias("first"), F.max("kinesis_timestamp").alias("last"))
+    day = Window.partitionBy("user_id", "event_date")
+    timed = F.when(F.col("latency_ms").isNotNull(), F.col("n")).otherwise(0)
+    reached = 2 * F.sum(timed).over(day.orderBy("latency_ms")) >= F.sum(timed).over(day)
+    return counted.withColumn("reached", reached).groupBy("user_id", "event_date").agg(
+        F.sum("n").alias("records"),
         F.count_distinct("action").alias("distinct_actions"),
-        F.count_if(F.col("action") == "checkout").alias("checkouts"),
-        F.min("kinesis_timestamp").alias("first_arrival"),
-        F.max("kinesis_timestamp").alias("last_arrival"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_ms)").cast("bigint")
-        .alias("median_latency_ms"),
+        F.sum(F.when(F.col("action") == "checkout", F.col("n")).otherwise(0)).alias("checkouts"),
+        F.min("first").alias("first_arrival"),
+        F.max("last").alias("last_arrival"),
+        F.min(F.when(F.col("reached"), F.col("latency_ms"))).cast("bigint").alias("median_latency_ms"),
     )
 
 

@@ -23,11 +23,10 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
+    session = build_session("local[8]", 8, "cartwheel-tests")
     # Tests run on one machine: give them their own shared folder when none is set.
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="cartwheel-tests-")
-    session = build_session("local[8]", 8, "cartwheel-tests", extra)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-tests-"))
     yield session
     session.stop()
 

@@ -113,6 +113,13 @@ def test_prices_are_plain_decimals(spark):
     assert got == [12.34, 12.5, None, None, None, None, None, None, 7.0]
 
 
+def test_large_and_long_prices_keep_their_value(spark):
+    df = spark.createDataFrame([(3, "1000000000000.00"), (2, "0.1234567"), (None, "4")], "quantity bigint, unit_price string")
+    got = [None if r.v is None else str(r.v.normalize().__format__("f"))
+           for r in df.select(business.line_revenue().alias("v")).collect()]
+    assert got == ["3000000000000", "0.2469134", None]
+
+
 def test_truncated_ints(spark):
     df = spark.createDataFrame([(s,) for s in ["n/a", "12.7", "-3.9", "99999999999", "150", ""]], "s string")
     assert [r.i for r in df.select(parsing.truncated_int("s").alias("i")).collect()] == [None, 12, -3, None, 150, None]
