@@ -6,6 +6,7 @@ Each landing table is a Parquet dataset in a data folder:
 - ``web_events``     click-stream events as delivered by the JSON collectors
 - ``crm_exports``    weekly CRM customer exports, every field as text
 - ``stream_records`` message-stream records with a binary JSON payload
+- ``app_stream_records`` the same from the mobile and web app, naming visit and device
 
 Readers select only the columns a job needs, so column pruning reaches the
 Parquet scan, and filters written downstream are pushed into it.
@@ -19,8 +20,9 @@ ORDER_CHANGES = "order_changes"
 WEB_EVENTS = "web_events"
 CRM_EXPORTS = "crm_exports"
 STREAM_RECORDS = "stream_records"
+APP_STREAM_RECORDS = "app_stream_records"
 
-LANDING_TABLES = (ORDER_CHANGES, WEB_EVENTS, CRM_EXPORTS, STREAM_RECORDS)
+LANDING_TABLES = (ORDER_CHANGES, WEB_EVENTS, CRM_EXPORTS, STREAM_RECORDS, APP_STREAM_RECORDS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,3 +49,7 @@ def crm_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STREAM_RECORDS)
+
+
+def app_stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, APP_STREAM_RECORDS)
