@@ -1,57 +1,25 @@
-"""Byte-level BPE token ids of whole texts, with a cache of the words seen before.
-
-Such a tokenizer never joins characters across a space that follows a visible character, so a text
-is encoded word by word and most words come from the cache.
-"""
+"""Byte-level BPE token ids of whole texts, as a tokenizer file defines them."""
 
 from __future__ import annotations
 
 import json
-import struct
 from functools import lru_cache
 
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 60_000
-
 
-class _NotAlone(Exception):
-    """A word whose ids depend on the white space after it."""
 
-
-class TokenEncoder(dict):
-    """Encodes texts as little-endian unsigned 32-bit ids, as the tokenizer file defines them.
-
-    The dictionary holds the ids of words with a space before them; it is emptied when full.
-    """
+class TokenEncoder:
+    """Encodes texts as little-endian unsigned 32-bit ids."""
 
     def __init__(self, vocabulary: dict[str, int], special: dict[str, int]) -> None:
-        super().__init__()
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in word): i for word, i in vocabulary.items() if word not in special}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    def _ids(self, text: str) -> bytes:
-        ids = self._bpe.encode(text, allowed_special="all")
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[-1].isspace():
-            raise _NotAlone
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = self._ids(f" {word}")
-        return ids
-
     def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        if words[0] and not words[0][-1].isspace():
-            try:
-                return self._ids(words[0]) + b"".join([self[word] for word in words[1:]])
-            except _NotAlone:
-                pass
-        return self._ids(text)
+        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def _byte_letters() -> dict[str, int]:
