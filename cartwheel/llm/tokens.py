@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are too long for the tokenizer's pattern.
+LONG_GAP = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 
 
 class TokenEncoder:
@@ -17,9 +20,20 @@ class TokenEncoder:
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in word): i for word, i in vocabulary.items() if word not in special}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return self._bpe.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        """The text's ids; a long gap is one piece, but for its last character when text follows."""
+        out, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            out += [_packed(self._bpe, text[at:gap.start()]), _packed(self._gaps, text[gap.start():end])]
+            at = end
+        return b"".join([*out, _packed(self._bpe, text[at:])])
+
+
+def _packed(encoding: tiktoken.Encoding, text: str) -> bytes:
+    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def _byte_letters() -> dict[str, int]:

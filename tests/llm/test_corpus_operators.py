@@ -4,12 +4,14 @@ import random
 import re
 import struct
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import (
     chat_format, decontaminate, fingerprints, jaccard_join, license_scan, packing, quality, repeats, sharding, url_filter)
+from cartwheel.llm.tokens import load_encoder
 
 RNG = random.Random(5)
 WORDS = [f"w{k}" for k in range(400)] + ["é", "Ünder", "x.", "<|end|>"]
@@ -162,3 +164,14 @@ def test_empty_tables(docs):
     assert repeats.kept_bytes(none).count() == 0
     assert packing.packing_index(none, packing.default_tokenizer()).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
+
+
+def test_long_gaps_are_encoded_like_the_tokenizer_does():
+    file = packing.default_tokenizer()
+    with open(file, encoding="utf-8") as f:
+        encoder = load_encoder(f.read())
+    whole = Tokenizer.from_file(file)
+    for text in (" " * 20_000 + "x", "a" + "\n " * 9_000, "é" + " " * 12_000 + "\nb c", "  short  gaps "):
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+    assert encoder.encode(" " * 2_000_000 + "x")
