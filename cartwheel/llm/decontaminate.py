@@ -3,7 +3,7 @@
 The automaton of all items' word sequences is streamed over each document; after every word it
 gives the longest run of words, ending there, that occurs in an item. Where that run holds a window
 (13 words in a row, or a whole shorter item), its words are hit. Documents whose hit words reach a
-share of all their words are contaminated.
+share of all their words are contaminated and go; from all others the hit words are cut.
 
 Words are runs of ASCII letters and digits and non-ASCII characters, with A to Z in lower case.
 
@@ -15,8 +15,10 @@ Words are runs of ASCII letters and digits and non-ASCII characters, with A to Z
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -196,9 +198,41 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, words_per_pass: int =
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words")))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, unchanged, without the contaminated ones."""
-    return match_benchmark(docs, benchmark).where("not contaminated").select("doc.*")
+def without_words(text: bytes, spans: Iterable[int]) -> bytes:
+    """The text without its words from each start to the end after it; what stands around them stays."""
+    words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(_LOWER))]
+    kept, reached = [], 0
+    bounds = [int(x) for x in spans]
+    for start, end in zip(bounds[::2], bounds[1::2]):
+        kept.append(text[reached : words[start][0]])
+        reached = words[end - 1][1]
+    return b"".join(kept) + text[reached:]
+
+
+def _cut(found: DataFrame) -> DataFrame:
+    """(doc, cut): the matched documents without their hit words, and whether they had any."""
+    def run(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_words(bytes(t), s) for t, s in zip(texts, spans)], dtype=object)
+
+    hit = F.col("n_hit") > 0
+    rest = F.pandas_udf(run, "binary")(F.when(hit, F.col("doc.text").cast("binary")), "spans")
+    text = F.when(hit, rest.cast("string")).otherwise(F.col("doc.text"))
+    return found.select(F.col("doc").withField("text", text).alias("doc"), hit.alias("cut"))
+
+
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame, words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
+    """The documents without the contaminated ones, and without the benchmark's words in the others.
+
+    Documents without hits stay as they are. Where a cut joins words to a new window, that goes too.
+    """
+    found = match_benchmark(docs, benchmark, words_per_pass).where("not contaminated")
+    rows = written(_cut(found), "benchmark-cuts")
+    clean = rows.where("not cut")
+    while not rows.where("cut").isEmpty():
+        again = match_benchmark(rows.where("cut").select("doc.*"), benchmark, words_per_pass)
+        rows = written(_cut(again), "benchmark-cuts")
+        clean = clean.unionByName(rows.where("not cut"))
+    return clean.select("doc.*")
 
 
 def benchmark_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,23 @@ def test_benchmark_windows_equal_brute_force(spark, docs):
             assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names))
 
 
+def test_benchmark_passages_are_cut_from_long_documents(spark):
+    item = [f"q{k}" for k in range(20)]
+    long = " ".join(f"w{k}" for k in range(600))
+    passage = "Q0, " + " ".join(item[1:])
+    texts = [
+        None, long + "!", f"{long} É. ({passage}) é {long}", f"x {passage} y",
+        # The cut joins the halves of another passage.
+        f"{long} {' '.join(item[:10])} {passage} {' '.join(item[10:])} {long}"]
+    docs = spark.createDataFrame([(i, text, i) for i, text in enumerate(texts)], "doc_id long, text string, n long")
+    benchmark = spark.createDataFrame([("1", " ".join(item)), ("2", "none of these")], "item_id string, text string")
+    for per_pass in (decontaminate.WORDS_PER_PASS, 3):
+        kept = decontaminate.remove_benchmark(docs, benchmark, per_pass)
+        assert kept.columns == docs.columns
+        assert {r.doc_id: r.text for r in kept.collect()} == {
+            0: None, 1: texts[1], 2: f"{long} É. () é {long}", 4: f"{long}  {long}"}
+
+
 def test_shards_are_even_and_rebalancing_moves_little(docs, scratch):
     rows = sharding.shard_documents(docs, 3, scratch).collect()
     for shard in range(3):
