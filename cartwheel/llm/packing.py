@@ -158,7 +158,7 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     spark = pieces.sparkSession
     pieces = written(
         pieces.withColumn("size", F.ceil(F.col("length") / GRAIN).cast("int"))
-        .withColumn("part", F.spark_partition_id()), "token-pieces")
+        .withColumn("part", F.spark_partition_id()).withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
     counts = pieces.groupBy("size", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("size", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
@@ -178,8 +178,9 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     within = Window.partitionBy("size", "part").orderBy("doc_id", "start")
     place = F.filter("places", lambda p: (p.first_rank <= F.col("rank")) & (F.col("rank") < p.end_rank))[0]
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return (
-        pieces.withColumn("rank", F.row_number().over(within) - 1)
+    placed = (  # without the other columns, which may be large and move only once
+        pieces.select("piece", "doc_id", "start", "length", "size", "part")
+        .withColumn("rank", F.row_number().over(within) - 1)
         .join(firsts, ["size", "part"])
         .withColumn("rank", F.col("rank") + F.col("first"))
         .join(F.broadcast(table), "size")
@@ -187,8 +188,9 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
         .withColumn("sequence_id", F.expr(
             "place.first_sequence + (rank - place.first_rank) div place.copies"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
-        .drop("size", "part", "rank", "first", "places", "place")
+        .select("piece", "sequence_id", "offset")
     )
+    return pieces.join(placed, "piece").drop("piece", "size", "part")
 
 
 def default_tokenizer() -> str:
@@ -196,13 +198,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def packing_index(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Where every token of every document goes: its piece, sequence and offset, and the ids' CRC-32."""
-    pieces = tokenize(docs, tokenizer_file)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Every document's token pieces with their ids, and the sequence and offset where each one goes."""
+    return pack(tokenize(docs, tokenizer_file)).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing index of all documents."""
-    return packing_index(documents(spark, data_dir), default_tokenizer())
+    """The packing of all documents, with the CRC-32 of each piece's ids."""
+    return pack_documents(documents(spark, data_dir), default_tokenizer()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

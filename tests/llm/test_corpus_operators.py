@@ -88,6 +88,18 @@ def test_packing_keeps_every_token_once(docs):
         assert found[i] == struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_packed_documents_hold_their_ids(docs):
+    path = packing.default_tokenizer()
+    whole = Tokenizer.from_file(path)
+    repeated = docs.unionByName(docs.where("doc_id = 10"))
+    rows = packing.pack_documents(repeated, path).collect()
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+    assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows) == len(TEXTS) + 1
+    for r in rows:
+        ids = whole.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(bytes(r.ids), "<u4").tolist() == [*ids, packing.END_ID]
+
+
 def test_benchmark_windows_equal_brute_force(spark, docs):
     items = [("7", PASSAGE[5:]), ("8", "w1 w2"), ("9", None), ("10", "...")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
@@ -179,7 +191,7 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.similar_documents(none).count() == 0
     assert repeats.kept_bytes(none).count() == 0
-    assert packing.packing_index(none, packing.default_tokenizer()).count() == 0
+    assert packing.pack_documents(none, packing.default_tokenizer()).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
 
 
