@@ -15,7 +15,7 @@ of similar documents is never compared pair by pair:
 Words are separated by ASCII white space, with A to Z in lower case.
 
 - A text with fewer than five words is one run; null and wordless texts have none and link with nothing.
-- Rows with the same id count as one document each for their sets and share a component if linked.
+- Every row is a document of its own, whatever its id; ids may repeat or be null.
 - An empty table gives an empty result. Only `doc_id` and `text` are read.
 """
 
@@ -124,13 +124,24 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document."""
-    texts = docs.select("doc_id", "text")
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents, written with a number of its own for every row as `row`."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, n, first) for every keyed document.
+
+    `first` holds the smallest id of the component, nulls last, and the row that has it.
+    """
+    texts = docs.select(F.col("row").alias("doc_id"), "text")
     sets = written(
-        texts.transform(map_batches, _set_rows, "doc_id long, n long, print_a long, print_b long, judged long"), "shingle-sets")
-    classes = sets.where("n > 0").groupBy("n", "print_a", "print_b").agg(
-        F.min("doc_id").alias("id"), F.first("judged").alias("judged"))
+        texts.transform(map_batches, _set_rows, "doc_id long, n long, print_a long, print_b long, judged long")
+        .withColumnRenamed("doc_id", "row").join(docs.select("row", "doc_id"), "row"), "shingle-sets")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    classes = written(sets.where("n > 0").groupBy("n", "print_a", "print_b").agg(
+        F.min("row").alias("id"), F.first("judged").alias("judged"),
+        F.min(place).alias("first")), "set-classes")
 
     # Documents with enough shared runs among the judged ones.
     judged = texts.transform(map_batches, _run_rows(JUDGED), "doc_id long, runs array<long>")
@@ -182,16 +193,27 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     labels = components(links.unionByName(_verified(pairs, lists)))
 
-    known = classes.select("n", "print_a", "print_b", "id").join(labels, "id", "left").withColumn(
-        "component_id", F.coalesce("label", "id"))
-    return sets.join(known, ["n", "print_a", "print_b"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    known = classes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    firsts = known.groupBy("label").agg(F.min("first").alias("first"))
+    known = known.drop("first").join(firsts, "label")
+    return sets.join(known.drop("judged"), ["n", "print_a", "print_b"], "left").select(
+        "row", "doc_id", "n", F.coalesce("first", place).alias("first"))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document.
+
+    `component_id` is the smallest id in the component.
+    """
+    return _grouped(with_row_keys(docs.select("doc_id", "text"))).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those similar to one with a smaller id; all columns stay."""
-    gone = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of every component, that with the smallest id; all columns stay."""
+    keyed = with_row_keys(docs)
+    kept = _grouped(keyed).where(F.col("row") == F.col("first.row")).select("row")
+    return keyed.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

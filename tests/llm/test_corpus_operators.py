@@ -71,6 +71,16 @@ def test_similar_documents_equal_brute_force(docs):
         (len(s), label[i]) for i, s in enumerate(sets)]
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    words = [[f"{c}{k}" for k in range(100)] for c in "abcd"]
+    a, b, c, d = (" ".join(w) for w in words)
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, b + " end"), (2, c), (3, c), (3, d), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = jaccard_join.keep_one_of_each(docs)
+    found = [(r.doc_id, (r.text or "")[:2]) for r in repeats.remove_repeats(kept).collect()]
+    assert sorted(found, key=str) == sorted([(1, "a0"), (None, "b0"), (2, "c0"), (3, "d0"), (None, ""), (None, "")], key=str)
+
+
 def test_packing_keeps_every_token_once(docs):
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
