@@ -1,7 +1,7 @@
 """Exact similarity self-join of documents on their sets of five-word runs, and its components.
 
 Two documents link when their sets' Jaccard similarity is at least 0.75. No link is lost, and a group
-of similar documents is never compared pair by pair:
+of similar documents never becomes rows of pairs:
 
 1. Equal sets form one class, and only its first document goes on.
 2. A linked set shares at least three quarters of its runs, so sets with more runs of their own than
@@ -9,8 +9,11 @@ of similar documents is never compared pair by pair:
 3. The rest are indexed by their rarest runs: two linked sets have a common one among them. Index
    entries carry a run's position, and entries whose position leaves too few runs are skipped.
 4. Each set is first compared with one set that it shares most index entries with. A set this similar
-   takes over the other's component, and within a component nothing else needs comparing.
+   takes over the other's component.
 5. Entries that still bring different components together give the pairs left to verify.
+6. All links lie within components. Their sets are compared in blocks by their differences from one
+   leading set: what two sets share follows from what each shares with it and from the differences
+   that they have in common.
 
 Words are separated by ASCII white space, with A to Z in lower case.
 
@@ -34,6 +37,8 @@ from cartwheel.llm.corpus import documents, map_batches, written
 WIDTH = 5
 #: Sets are first judged by the runs whose hash falls into this share of all hashes.
 JUDGED = 0.4
+#: Sets, and runs in them, that one block of a component holds on average at most.
+BLOCK_SETS, BLOCK_RUNS = 512, 1 << 20
 
 _WORD = ~byte_class(ASCII_WHITESPACE)
 
@@ -124,13 +129,65 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _link_rows(groups: pa.Table) -> pa.Table:
+    """For two blocks of a component, how many documents each set links with in the other block."""
+    n, copies, block = (np.asarray(groups.column(c)) for c in ("n", "copies", "block"))
+    runs = groups.column("runs").combine_chunks()
+    owner = np.repeat(np.arange(len(n)), np.asarray(runs.value_lengths()))
+    _, run = np.unique(np.asarray(runs.flatten()), return_inverse=True)
+    sizes = np.bincount(owner, minlength=len(n))
+    lead = np.zeros(run.max(initial=-1) + 1, bool)
+    lead[run[owner == 0]] = True
+
+    # A difference is a run of the leading set that a set lacks, or one that it has besides.
+    shared = np.bincount(owner[lead[run]], minlength=len(n))
+    lacking = lead.sum() - shared
+    has = np.bincount(run, minlength=len(lead))
+    differs = np.where(lead, len(n) - has, has)
+    by_run = np.argsort(run, kind="stable")
+    first = np.concatenate([[0], np.cumsum(has)])
+    common = np.zeros((len(n), len(n)), np.float32)
+    np.fill_diagonal(common, lacking + sizes - shared)
+    several = np.flatnonzero(differs > 1)  # a difference of one set is common to no two
+    for at in range(0, len(several), 4096):
+        chosen = several[at : at + 4096]
+        table = np.zeros((len(n), len(chosen)), np.float32)
+        table[:, lead[chosen]] = 1
+        for column, k in enumerate(chosen.tolist()):
+            table[owner[by_run[first[k] : first[k + 1]]], column] = not lead[k]
+        product = table @ table.T
+        np.fill_diagonal(product, 0)
+        common += product
+    both = lead.sum() - lacking[:, None] - lacking[None, :] + common.astype(np.int64)
+    linked = 100 * both >= 75 * (n[:, None] + n[None, :] - both)
+    np.fill_diagonal(linked, False)
+    if block.min() != block.max():
+        linked &= block[:, None] != block[None, :]
+    return pa.table({"id": groups.column("id"), "links": pa.array((linked @ copies).astype(np.int64))})
+
+
+def _link_counts(lists: DataFrame, labels: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, links): with how many documents of other sets each set links."""
+    members = lists.join(labels, "id").join(classes.select("id", "copies"), "id")
+    blocks = members.groupBy("label").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.size("runs")) / BLOCK_RUNS)).cast("int").alias("blocks"))
+    dealt = (
+        members.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "id", "n", "copies", "block", "runs")
+    )
+    return dealt.groupBy("label", "low", "high").applyInArrow(_link_rows, "id long, links long").groupBy("id").agg(
+        F.sum("links").alias("links"))
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """The documents, written with a number of its own for every row as `row`."""
     return written(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, n, first) for every keyed document.
+def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
+    """(row, doc_id, n, first, n_links) for every keyed document.
 
     `first` holds the smallest id of the component, nulls last, and the row that has it.
     """
@@ -140,7 +197,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
         .withColumnRenamed("doc_id", "row").join(docs.select("row", "doc_id"), "row"), "shingle-sets")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     classes = written(sets.where("n > 0").groupBy("n", "print_a", "print_b").agg(
-        F.min("row").alias("id"), F.first("judged").alias("judged"),
+        F.min("row").alias("id"), F.first("judged").alias("judged"), F.count("*").alias("copies"),
         F.min(place).alias("first")), "set-classes")
 
     # Documents with enough shared runs among the judged ones.
@@ -196,23 +253,29 @@ def _grouped(docs: DataFrame) -> DataFrame:
     known = classes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     firsts = known.groupBy("label").agg(F.min("first").alias("first"))
     known = known.drop("first").join(firsts, "label")
+    if count_links:
+        known = known.join(_link_counts(lists, labels, classes), "id", "left")
+    else:
+        known = known.withColumn("links", F.lit(None).cast("long"))
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     return sets.join(known.drop("judged"), ["n", "print_a", "print_b"], "left").select(
-        "row", "doc_id", "n", F.coalesce("first", place).alias("first"))
+        "row", "doc_id", "n", F.coalesce("first", place).alias("first"), n_links.alias("n_links"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
+    """(doc_id, n_shingles, component_id, n_links) for every document.
 
-    `component_id` is the smallest id in the component.
+    `component_id` is the smallest id in the component, `n_links` the number of other documents that
+    this one links with.
     """
-    return _grouped(with_row_keys(docs.select("doc_id", "text"))).select(
-        "doc_id", F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
+    return _grouped(with_row_keys(docs.select("doc_id", "text")), True).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of every component, that with the smallest id; all columns stay."""
     keyed = with_row_keys(docs)
-    kept = _grouped(keyed).where(F.col("row") == F.col("first.row")).select("row")
+    kept = _grouped(keyed, False).where(F.col("row") == F.col("first.row")).select("row")
     return keyed.join(kept, "row", "left_semi").select(docs.columns)
 
 

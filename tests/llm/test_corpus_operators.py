@@ -71,6 +71,26 @@ def test_similar_documents_equal_brute_force(docs):
         (len(s), label[i]) for i, s in enumerate(sets)]
 
 
+def test_links_of_near_copies_equal_brute_force(spark, monkeypatch):
+    rng, base = random.Random(3), [f"v{k}" for k in range(150)]
+    texts = []
+    for _ in range(40):
+        words = list(base)
+        for k in rng.sample(range(150), rng.randrange(6)):
+            words[k] = rng.choice(("x", "y"))
+        texts.append(" ".join(words))
+    texts += texts[:5] + ["", "a b"]
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(max(1, len(t.split()) - 4))} if t else set() for t in texts]
+    want = [sum(i != j and bool(a) and 100 * len(a & b) >= 75 * len(a | b) for j, b in enumerate(sets))
+            for i, a in enumerate(sets)]
+    assert 0 < len({w for w in want if w}) and min(want[:40]) < 44
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size in (512, 9):
+        monkeypatch.setattr(jaccard_join, "BLOCK_SETS", size)
+        rows = by_id(jaccard_join.similar_documents(docs))
+        assert [rows[i].n_links for i in range(len(texts))] == want
+
+
 def test_one_row_of_each_component_stays_whatever_its_id(spark):
     words = [[f"{c}{k}" for k in range(100)] for c in "abcd"]
     a, b, c, d = (" ".join(w) for w in words)
