@@ -217,6 +217,22 @@ def test_license_and_quality_take_odd_rows(spark, docs):
     assert quality.keep_good(docs, quality.train_quality(docs, labels.limit(0))).columns == docs.columns
 
 
+def test_license_texts_headers_and_wordings_are_told_apart(spark):
+    full = {}
+    for name, text in license_scan.known_notices():
+        full[name] = max(text, full.get(name, ""), key=len)
+    edited = {  # made-up edits, as projects make them
+        "BSD-3-Clause": full["BSD-3-Clause"].replace("copyright holder", "Example Project").replace("COPYRIGHT HOLDERS", "AUTHORS"),
+        "BSD-2-Clause": full["BSD-2-Clause"].replace("COPYRIGHT HOLDER", "AUTHOR").replace("1. ", "* ").replace("2. ", "* "),
+        "MIT": full["MIT"].replace("Software", "Font Software", 2),
+    }
+    cases = [*full.items(), *edited.items(), ("MIT", "Licensed under the MIT License"), ("Apache-2.0", "Licensed under the Apache License, Version 2.0.")]
+    docs = spark.createDataFrame(
+        [(i, f"{prose(40)}\n{text}\n{prose(30)}") for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.similar_documents(none).count() == 0
