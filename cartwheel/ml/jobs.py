@@ -1,6 +1,6 @@
 """Churn-model jobs over a landing folder: one function per step of the training run.
 
-The daily training job and the run log always train anew. The jobs that show
+The training jobs, cross-validation and the run log always train anew. The jobs that show
 one step (evaluation, scoring, importances, registration) look at the latest
 run of this process when it was trained on exactly the same feature values,
 and train when there is none.
@@ -40,11 +40,13 @@ def _run(spark: SparkSession, data_dir: str, store: TableStore | None = None) ->
 
 
 def churn_gbt_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train.train_summary(spark, _run(spark, data_dir))
+    run = _new_run(spark, prep.features_frame(spark, data_dir), TableStore.for_run(spark))
+    return train.train_summary(spark, run)
 
 
 def churn_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    cv = train.run_cross_validation(_run(spark, data_dir))
+    run = _new_run(spark, prep.features_frame(spark, data_dir), TableStore.for_run(spark))
+    cv = train.run_cross_validation(run)
     return spark.createDataFrame(cv, "fold INT, validation_rows BIGINT, roc_auc DOUBLE")
 
 
