@@ -7,6 +7,7 @@ the texts in it, so that a scan costs a few numpy passes whatever the number of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -122,6 +123,24 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np
     return mix(out + full.astype(np.uint64)), begin
 
 
+def shingle_sets(column: pa.Array, in_word: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hashes, first) of the distinct runs of `width` words of every text, A to Z in lower case, in blocks of texts."""
+    data, offsets = text_bytes(column)
+    i = 0
+    while i < len(column):
+        last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BLOCK, "right")) - 1)
+        block = lower_ascii(data[offsets[i] : offsets[last]])
+        starts, ends, first = word_spans(block, offsets[i : last + 1] - offsets[i], in_word)
+        runs, begin = shingle_hashes(span_hashes(block, starts, ends), first, width)
+        owner = np.repeat(np.arange(last - i), np.diff(begin))
+        order = np.lexsort((runs, owner))
+        runs, owner = runs[order], owner[order]
+        new = np.ones(len(runs), bool)
+        new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+        yield runs[new], np.searchsorted(owner[new], np.arange(last - i + 1))
+        i = last
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z in lower case."""
     table = np.arange(256, dtype=np.uint8)

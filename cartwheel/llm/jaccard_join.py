@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.llm.bytescan import (
-    ASCII_WHITESPACE, byte_class, lower_ascii, mix, shingle_hashes, span_hashes, text_bytes, word_spans)
+    ASCII_WHITESPACE, byte_class, mix, shingle_sets)
 from cartwheel.llm.corpus import documents, map_batches, written
 
 WIDTH = 5
@@ -43,24 +43,6 @@ BLOCK_SETS, BLOCK_RUNS = 512, 1 << 20
 _WORD = ~byte_class(ASCII_WHITESPACE)
 
 
-def _sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(hashes, first) of the distinct runs of every text, in blocks of texts."""
-    data, offsets = text_bytes(column)
-    i = 0
-    while i < len(column):
-        last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 20), "right")) - 1)
-        block = lower_ascii(data[offsets[i] : offsets[last]])
-        starts, ends, first = word_spans(block, offsets[i : last + 1] - offsets[i], _WORD)
-        runs, begin = shingle_hashes(span_hashes(block, starts, ends), first, WIDTH)
-        owner = np.repeat(np.arange(last - i), np.diff(begin))
-        order = np.lexsort((runs, owner))
-        runs, owner = runs[order], owner[order]
-        new = np.ones(len(runs), bool)
-        new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
-        yield runs[new], np.searchsorted(owner[new], np.arange(last - i + 1))
-        i = last
-
-
 def _lists(runs: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(runs.view(np.int64)))
 
@@ -69,7 +51,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, a 128-bit print of the set, and how many of its runs are judged."""
     for batch in batches:
         at = 0
-        for runs, first in _sets(batch.column("text")):
+        for runs, first in shingle_sets(batch.column("text"), _WORD, WIDTH):
             sums = [np.concatenate([np.zeros(1, x.dtype), np.cumsum(x)]) for x in (
                 runs, mix(runs), (runs < np.uint64(int(JUDGED * 2**64))).astype(np.int64))]
             values = [s[first[1:]] - s[first[:-1]] for s in sums]
@@ -86,7 +68,7 @@ def _run_rows(share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for runs, first in _sets(batch.column("text")):
+            for runs, first in shingle_sets(batch.column("text"), _WORD, WIDTH):
                 if share < 1:
                     chosen = runs < np.uint64(int(share * 2**64))
                     first = np.concatenate([[0], np.cumsum(chosen)])[first]

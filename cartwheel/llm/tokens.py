@@ -6,6 +6,7 @@ import json
 import re
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,7 +19,7 @@ class TokenEncoder:
 
     def __init__(self, vocabulary: dict[str, int], special: dict[str, int]) -> None:
         letters = _byte_letters()
-        ranks = {bytes(letters[c] for c in word): i for word, i in vocabulary.items() if word not in special}
+        ranks = {bytes(letters[c] for c in word): i for word, i in vocabulary.items()}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
@@ -33,6 +34,8 @@ class TokenEncoder:
 
 
 def _packed(encoding: tiktoken.Encoding, text: str) -> bytes:
+    if not encoding.special_tokens_set:
+        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
     return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
@@ -47,8 +50,22 @@ def _byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(tokenizer_json: str) -> TokenEncoder:
-    """The encoder for the content of a tokenizer file, kept for the life of the process."""
+def load_encoder(tokenizer_json: str, plain: bool = False) -> TokenEncoder:
+    """The encoder for the content of a tokenizer file, kept for the life of the process.
+
+    With `plain`, the strings of special tokens are text like any other.
+    """
     spec = json.loads(tokenizer_json)
     special = {token["content"]: token["id"] for token in spec["added_tokens"] if token["special"]}
-    return TokenEncoder(spec["model"]["vocab"], special)
+    words = {word: i for word, i in spec["model"]["vocab"].items() if word not in special}
+    return TokenEncoder(words, {} if plain else special)
+
+
+def token_bytes(tokenizer_json: str) -> list[bytes]:
+    """The bytes of every id of a byte-level vocabulary; ids without text, as of special tokens, have none."""
+    vocabulary, letters = json.loads(tokenizer_json)["model"]["vocab"], _byte_letters()
+    out = [b""] * (max(vocabulary.values()) + 1)
+    for word, i in vocabulary.items():
+        if all(c in letters for c in word):
+            out[i] = bytes(letters[c] for c in word)
+    return out
