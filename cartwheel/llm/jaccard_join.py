@@ -33,12 +33,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from cartwheel.llm.bytescan import (
     ASCII_WHITESPACE, byte_class, mix, shingle_sets)
 from cartwheel.llm.corpus import documents, map_batches, written
+from cartwheel.llm.set_blocks import in_block_pairs, linked_sets
 
 WIDTH = 5
 #: Sets are first judged by the runs whose hash falls into this share of all hashes.
 JUDGED = 0.4
-#: Sets, and runs in them, that one block of a component holds on average at most.
-BLOCK_SETS, BLOCK_RUNS = 512, 1 << 20
 
 _WORD = ~byte_class(ASCII_WHITESPACE)
 
@@ -113,36 +112,8 @@ def components(links: DataFrame) -> DataFrame:
 
 def _link_rows(groups: pa.Table) -> pa.Table:
     """For two blocks of a component, how many documents each set links with in the other block."""
-    n, copies, block = (np.asarray(groups.column(c)) for c in ("n", "copies", "block"))
-    runs = groups.column("runs").combine_chunks()
-    owner = np.repeat(np.arange(len(n)), np.asarray(runs.value_lengths()))
-    _, run = np.unique(np.asarray(runs.flatten()), return_inverse=True)
-    sizes = np.bincount(owner, minlength=len(n))
-    lead = np.zeros(run.max(initial=-1) + 1, bool)
-    lead[run[owner == 0]] = True
-
-    # A difference is a run of the leading set that a set lacks, or one that it has besides.
-    shared = np.bincount(owner[lead[run]], minlength=len(n))
-    lacking = lead.sum() - shared
-    has = np.bincount(run, minlength=len(lead))
-    differs = np.where(lead, len(n) - has, has)
-    by_run = np.argsort(run, kind="stable")
-    first = np.concatenate([[0], np.cumsum(has)])
-    common = np.zeros((len(n), len(n)), np.float32)
-    np.fill_diagonal(common, lacking + sizes - shared)
-    several = np.flatnonzero(differs > 1)  # a difference of one set is common to no two
-    for at in range(0, len(several), 4096):
-        chosen = several[at : at + 4096]
-        table = np.zeros((len(n), len(chosen)), np.float32)
-        table[:, lead[chosen]] = 1
-        for column, k in enumerate(chosen.tolist()):
-            table[owner[by_run[first[k] : first[k + 1]]], column] = not lead[k]
-        product = table @ table.T
-        np.fill_diagonal(product, 0)
-        common += product
-    both = lead.sum() - lacking[:, None] - lacking[None, :] + common.astype(np.int64)
-    linked = 100 * both >= 75 * (n[:, None] + n[None, :] - both)
-    np.fill_diagonal(linked, False)
+    copies, block = (np.asarray(groups.column(c)) for c in ("copies", "block"))
+    linked = linked_sets(np.asarray(groups.column("n")), groups.column("runs").combine_chunks(), 75)
     if block.min() != block.max():
         linked &= block[:, None] != block[None, :]
     return pa.table({"id": groups.column("id"), "links": pa.array((linked @ copies).astype(np.int64))})
@@ -151,21 +122,16 @@ def _link_rows(groups: pa.Table) -> pa.Table:
 def _link_counts(lists: DataFrame, labels: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, links): with how many documents of other sets each set links."""
     members = lists.join(labels, "id").join(classes.select("id", "copies"), "id")
-    blocks = members.groupBy("label").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.size("runs")) / BLOCK_RUNS)).cast("int").alias("blocks"))
-    dealt = (
-        members.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "id", "n", "copies", "block", "runs")
-    )
-    return dealt.groupBy("label", "low", "high").applyInArrow(_link_rows, "id long, links long").groupBy("id").agg(
-        F.sum("links").alias("links"))
+    return in_block_pairs(members).groupBy("label", "low", "high").applyInArrow(
+        _link_rows, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents, written with a number of its own for every row as `row`."""
-    return written(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    """(row, doc_id, text, doc), written: a number of its own for every row, and the row's other columns."""
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
+    return written(docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+        (F.struct(*others) if others else F.lit(None).cast("int")).alias("doc")), "keyed-documents")
 
 
 def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
@@ -258,7 +224,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of every component, that with the smallest id; all columns stay."""
     keyed = with_row_keys(docs)
     kept = _grouped(keyed, False).where(F.col("row") == F.col("first.row")).select("row")
-    return keyed.join(kept, "row", "left_semi").select(docs.columns)
+    return keyed.join(kept, "row", "left_semi").select(
+        *(F.col(c) if c in ("doc_id", "text") else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

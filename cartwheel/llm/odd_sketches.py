@@ -10,10 +10,8 @@ Two documents link when the Jaccard similarity of their sets of two-word runs is
 4. In each bucket one set leads. Every set takes the leader of its buckets whose sketch is nearest to its
    own, and the two are compared in full. Linked sets join a component; this is done TURNS times, with
    other leaders, and only in buckets that still hold several components.
-5. What is left are pairs from different components in one bucket. Those whose sketches allow a
-   similarity of 0.8 (missed once in a million) are compared in full.
-
-So a group of similar documents costs a few comparisons for each of them, not for each pair.
+5. Sets that still share a bucket with another component are compared in full, in blocks, and only
+   links between components become rows.
 
 Words are separated by ASCII white space, with A to Z in lower case.
 
@@ -34,13 +32,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.bytescan import ASCII_WHITESPACE, byte_class, mix, shingle_sets
 from cartwheel.llm.corpus import documents, map_batches, written
+from cartwheel.llm.set_blocks import in_block_pairs, linked_sets
 from cartwheel.operators.components import components
 
 WIDTH = 2
 BAND, BANDS = 5, 32
 SAMPLES = BAND * BANDS
 BITS = 512
-#: Differing bits up to which two sketches can belong to sets of similarity 0.8: 56 on average, and 5 standard deviations.
+#: Differing bits up to which two sets are worth a comparison: 0.8 gives 56 on average, and these are 5 standard deviations more.
 NEAR = 102
 TURNS = 2
 
@@ -113,6 +112,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * both >= 80 * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b")
 
 
+def _joining_links(sets: pa.Table) -> pa.Table:
+    """One link (a, b) for any two components of a pair of blocks that have links."""
+    runs = sets.column("runs").combine_chunks()
+    ids, component = np.asarray(sets.column("id")), np.asarray(sets.column("component"))
+    a, b = np.nonzero(np.triu(linked_sets(np.asarray(runs.value_lengths()), runs, 80)))
+    a, b = a[component[a] != component[b]], b[component[a] != component[b]]
+    ends = np.sort(np.column_stack([component[a], component[b]]), 1)
+    _, chosen = np.unique(ends, axis=0, return_index=True)
+    return pa.table({"a": ids[a[chosen]], "b": ids[b[chosen]]})
+
+
 def _mixed_entries(entries: DataFrame, labels: DataFrame | None) -> DataFrame:
     """The entries of buckets that hold several components, with their labels."""
     known = entries.withColumn("label", F.col("id")) if labels is None else entries.join(labels, "id", "left").withColumn(
@@ -146,11 +156,12 @@ def _linked_classes(classes: DataFrame, keyed: DataFrame) -> DataFrame:
         labels = written(components(links), "set-components")
 
     mixed = _mixed_entries(entries, labels)
-    one, two = (mixed.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "sketch"))) for side in "ab")
-    pairs = one.join(two, "bucket").where(
-        (F.col("label_a") < F.col("label_b")) & (_differing_bits("sketch_a", "sketch_b") <= NEAR)).select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    return components(links.unionByName(_confirmed(pairs, sets)))
+    leads = mixed.groupBy("bucket").agg(F.min("id").alias("b"))
+    groups = components(mixed.select("bucket", F.col("id").alias("a")).join(leads, "bucket").select("a", "b"))
+    members = groups.join(sets, "id").join(labels.select("id", F.col("label").alias("component")), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    joining = in_block_pairs(members).groupBy("label", "low", "high").applyInArrow(_joining_links, "a long, b long")
+    return components(links.unionByName(joining))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

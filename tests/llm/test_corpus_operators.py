@@ -250,3 +250,12 @@ def test_long_gaps_are_encoded_like_the_tokenizer_does():
         ids = whole.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
     assert encoder.encode(" " * 2_000_000 + "x")
+
+
+def test_one_row_of_each_group_keeps_all_its_columns(spark):
+    text = "some words that come again and again in every one of these rows"
+    docs = spark.createDataFrame([(1, text, "a", 5), (2, text, "b", 6), (3, "other words", "c", None)],
+                                 "doc_id long, text string, row string, id int")
+    kept = jaccard_join.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, text, "a", 5), (3, "other words", "c", None)]

@@ -52,3 +52,12 @@ def test_repeated_and_missing_ids(spark):
 
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_large_group_of_different_copies(spark):
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(500)}" for _ in range(120)]
+    texts = [" ".join(edited(rng, base, rng.choice([0.02, 0.06, 0.1, 0.2]))) for _ in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {row.doc_id: row.component_id for row in near_duplicates(docs).collect()}
+    assert [rows[k] for k in range(len(texts))] == [label for _, label in expected(texts)]
