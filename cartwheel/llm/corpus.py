@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.sources.store import new_run_id, shared_root
 from cartwheel.sources.tables import read_table
@@ -14,6 +14,19 @@ from cartwheel.sources.tables import read_table
 BATCH_BYTES = 4 << 20
 
 
+#: Bytes that a writer gathers before it writes; every core holds so many, with whole texts in them.
+ROW_GROUP_BYTES = 16 << 20
+
+
+def in_batches(df: DataFrame, run: Callable[..., pa.Array], kind: str):
+    """A function of columns of `df` that calls `run` with batches bounded as below.
+
+    Only its own columns go to Python; the others stay where they are.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return F.arrow_udf(run, kind)
+
+
 def map_batches(
     df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
 ) -> DataFrame:
@@ -37,5 +50,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     happens to executors, and start from a short plan.
     """
     path = f"{shared_root(df.sparkSession)}/{name}-{new_run_id()}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.bytescan import ASCII_WHITESPACE, byte_class, span_hashes, text_bytes, word_spans
-from cartwheel.llm.corpus import documents, map_batches
+from cartwheel.llm.corpus import documents, in_batches, map_batches
 from cartwheel.sources.tables import read_table
 
 #: At most so many labelled documents are gathered to fit the field.
@@ -209,22 +209,20 @@ def train_quality(texts: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
 
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     """For every document: `doc` (its row) and its quality `score`."""
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("doc").field("text"))
-            scores, i = [], 0
-            while i < len(batch):
-                last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 19), "right")) - 1)
-                scores.append(shared.value.scores(
-                    data[offsets[i] : offsets[last]], offsets[i : last + 1] - offsets[i]))
-                i = last
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(np.concatenate([*scores, []]))], ["doc", "score"])
-
-    return rows.transform(map_batches, run, rows.withColumn("score", F.lit(0.0)).schema)
+    def run(texts: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(texts)
+        scores, i = [], 0
+        while i < len(texts):
+            last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + (1 << 19), "right")) - 1)
+            scores.append(shared.value.scores(
+                data[offsets[i] : offsets[last]], offsets[i : last + 1] - offsets[i]))
+            i = last
+        return pa.array(np.concatenate([*scores, []]))
+
+    whole = F.struct(*(docs[c] for c in docs.columns)).alias("doc")
+    return docs.select(whole, in_batches(docs, run, "double")("text").alias("score"))
 
 
 def is_held_out(doc_id: str = "doc_id"):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.llm.bytescan import BLOCK, _tables, mix, span_hashes, text_bytes
-from cartwheel.llm.corpus import documents, map_batches, written
+from cartwheel.llm.corpus import documents, in_batches, map_batches, written
 
 LENGTH = 200
 ANCHOR = 32
@@ -247,16 +247,13 @@ def kept_bytes(docs: DataFrame) -> DataFrame:
     rows = docs.select(_record().alias("ref"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     joined = rows.join(repeated_parts(docs), "ref", "left").select("doc", "parts")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("doc").field("text").cast(pa.binary())
-            cut = [_without(text.as_py() or b"", parts.as_py() or []) for text, parts in zip(texts, batch.column("parts"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array([c[0] for c in cut], pa.binary()), pa.array([c[1] for c in cut], pa.int64())],
-                ["doc", "kept", "n_spans"])
+    def run(texts: pa.Array, parts: pa.Array) -> pa.Array:
+        cut = [_without(text.as_py() or b"", part.as_py() or []) for text, part in zip(texts.cast(pa.binary()), parts)]
+        return pa.StructArray.from_arrays(
+            [pa.array([c[0] for c in cut], pa.binary()), pa.array([c[1] for c in cut], pa.int64())], ["kept", "n_spans"])
 
-    schema = joined.select("doc", F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("n_spans")).schema
-    return joined.transform(map_batches, run, schema)
+    cut = in_batches(docs, run, "kept binary, n_spans long")(F.col("doc.text"), F.col("parts"))
+    return joined.select("doc", cut.alias("cut")).select("doc", "cut.kept", "cut.n_spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
