@@ -137,6 +137,12 @@ def versions_as_of(history: DataFrame, instant) -> DataFrame:
     return history.filter((F.col(START) <= at) & (F.col(END).isNull() | (at < F.col(END))))
 
 
+def timeline(resolved: DataFrame, key: str = ORDER_KEY, sequence: str = ORDER_SEQUENCE) -> DataFrame:
+    """Resolved changes with the time each one holds for, deletes included."""
+    following = F.lead(sequence).over(Window.partitionBy(key).orderBy(sequence))
+    return resolved.withColumns({START: F.col(sequence), END: following})
+
+
 def scd2(resolved: DataFrame, key: str = ORDER_KEY, sequence: str = ORDER_SEQUENCE,
          columns=ORDER_COLUMNS, truncates: DataFrame | None = None) -> DataFrame:
     """Versions of resolved changes (one per key and sequence).
@@ -144,10 +150,7 @@ def scd2(resolved: DataFrame, key: str = ORDER_KEY, sequence: str = ORDER_SEQUEN
     ``truncates``, when given, is a one-column DataFrame of table-wide truncate
     times; a version that would stay open past a truncate ends at it.
     """
-    w = Window.partitionBy(key).orderBy(sequence)
-    with_end = resolved.withColumn(END, F.lead(sequence).over(w))
-    versions = (with_end.filter(F.col("operation") != DELETE)
-                .select(*columns, F.col(sequence).alias(START), END))
+    versions = timeline(resolved, key, sequence).filter(F.col("operation") != DELETE).select(*columns, START, END)
     if truncates is None:
         return versions
     return close_at_truncates(versions, truncates)

@@ -180,15 +180,15 @@ class TableStore:
     BATCH_PREFIX = "batch="
     PUBLISHED = "_published"
 
-    def published_batches(self, table: str) -> dict[int, str]:
-        """The published folder of every micro-batch of a per-batch table."""
+    def published_batches(self, table: str, after: int = -1) -> dict[int, str]:
+        """The published folder of every micro-batch of a per-batch table whose number is above ``after``."""
         base = self.path(table)
         found: dict[int, str] = {}
         for name in list_dir(self.spark, base):
             if not name.startswith(self.BATCH_PREFIX):
                 continue
             batch_id = int(name[len(self.BATCH_PREFIX):].split("-", 1)[0])
-            if batch_id not in found and path_exists(self.spark, f"{base}/{name}/{self.PUBLISHED}"):
+            if batch_id > after and batch_id not in found and path_exists(self.spark, f"{base}/{name}/{self.PUBLISHED}"):
                 found[batch_id] = f"{base}/{name}"
         return found
 
@@ -211,14 +211,14 @@ class TableStore:
         write_text(self.spark, f"{target}/{self.PUBLISHED}", note)
         return target
 
-    def read_batches(self, table: str, schema=None, number: str | None = None) -> DataFrame:
-        """All published micro-batches of a per-batch table, with the batch number in column ``number``.
+    def read_batches(self, table: str, schema=None, number: str | None = None, after: int = -1) -> DataFrame:
+        """The published micro-batches above ``after``, with the batch number in column ``number``.
 
         Batch folders sit under one table root as ``batch=<id>-<run>``, so the
         published ones are read together, with the table's own partition
         columns discovered below them. A batch that wrote no rows is skipped.
         """
-        paths = [p for _, p in sorted(self.published_batches(table).items())
+        paths = [p for _, p in sorted(self.published_batches(table, after).items())
                  if any(not n.startswith(("_", ".")) for n in list_dir(self.spark, p))]
         if not paths:
             if schema is None:

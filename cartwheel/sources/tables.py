@@ -7,6 +7,7 @@ Each landing table is a Parquet dataset in a data folder:
 - ``crm_exports``    weekly CRM customer exports, every field as text
 - ``stream_records`` message-stream records with a binary JSON payload
 - ``app_stream_records`` the same from the mobile and web app, naming visit and device
+- ``event_files_early``, ``event_files_late`` event files of two client generations
 
 Readers select only the columns a job needs, so column pruning reaches the
 Parquet scan, and filters written downstream are pushed into it.
@@ -21,8 +22,11 @@ WEB_EVENTS = "web_events"
 CRM_EXPORTS = "crm_exports"
 STREAM_RECORDS = "stream_records"
 APP_STREAM_RECORDS = "app_stream_records"
+EVENT_FILES_EARLY = "event_files_early"
+EVENT_FILES_LATE = "event_files_late"
 
-LANDING_TABLES = (ORDER_CHANGES, WEB_EVENTS, CRM_EXPORTS, STREAM_RECORDS, APP_STREAM_RECORDS)
+LANDING_TABLES = (ORDER_CHANGES, WEB_EVENTS, CRM_EXPORTS, STREAM_RECORDS, APP_STREAM_RECORDS,
+                  EVENT_FILES_EARLY, EVENT_FILES_LATE)
 
 
 def table_path(data_dir: str, name: str) -> str:

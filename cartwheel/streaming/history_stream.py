@@ -1,96 +1,63 @@
-"""Incremental SCD2 order history maintained as change files arrive.
-
-Layout in the store:
-
-- ``order_change_log/bucket=b/``: every valid change ever received (deletes
-  included), appended per micro-batch. A replayed batch appends the same
-  rows again, which changes nothing because exact repeats collapse when the
-  log is resolved.
-- ``order_history_incremental/v-<batch>-<id>/bucket=b/``: versions of the
-  history per key bucket. A micro-batch rebuilds the history of the orders
-  it touched from the log (so a late change splits or closes old versions
-  correctly), copies the untouched orders of those buckets, and writes the
-  result as a new version folder. The version is published by writing its
-  ``_buckets`` manifest last; readers take, per bucket, the newest published
-  version, so they never see a half-written batch, and a bucket emptied by a
-  batch is empty rather than stale.
-
-The result after any batch equals the batch history of all changes received
-so far, whatever the batching, order or replays.
+"""Incremental type 2 order history, maintained as change files arrive.
+
+The table holds the timeline of every order: its resolved changes, deletes included, with the time
+each one holds for. A micro-batch takes the timelines of the orders it touches, adds its changes and
+writes those orders anew, and nothing else; readers take each order from the newest batch that has it.
+A late change therefore splits or closes the versions it concerns, whatever the order of arrival, and a
+replayed batch changes nothing. Rows lie in buckets of orders, so a batch reads only the buckets it needs.
+
+The result after any batch equals the batch history of all changes received so far.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.operators import history as H
 from cartwheel.plans import silver
-from cartwheel.sources.store import TableStore, list_dir, new_run_id, path_exists, read_text, write_text
+from cartwheel.sources.deltas import BATCH, DeltaTable
+from cartwheel.sources.store import TableStore
 from cartwheel.streaming.ingest import DEFAULT_MAX_FILES, ORDER_LANDING_SCHEMA, stream_location
 
-LOG_TABLE = "order_change_log"
 HISTORY_TABLE = "order_history_incremental"
-MANIFEST = "_buckets"
 DEFAULT_BUCKETS = 64
 HISTORY_COLUMNS = list(H.ORDER_COLUMNS) + [H.START, H.END]
+TIMELINE_SCHEMA = ", ".join(
+    [f"{f.name} {f.dataType.simpleString()}" for f in silver.ORDER_CHANGE_SCHEMA.fields]
+    + [f"{H.START} timestamp", f"{H.END} timestamp", "bucket int"])
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def newest_per_order(rows: DataFrame) -> DataFrame:
+    """Of every order, the rows of the newest batch that has it."""
+    newest = F.max(BATCH).over(Window.partitionBy(H.ORDER_KEY))
+    return rows.withColumn("__newest", newest).filter(F.col(BATCH) == F.col("__newest")).drop("__newest", BATCH)
 
 
-def published_buckets(spark: SparkSession, store: TableStore) -> dict[int, str | None]:
-    """Newest published folder of every bucket (None when the bucket is empty)."""
-    base = store.path(HISTORY_TABLE)
-    latest: dict[int, str | None] = {}
-    for name in list_dir(spark, base):
-        manifest = f"{base}/{name}/{MANIFEST}"
-        if not name.startswith("v-") or not path_exists(spark, manifest):
-            continue
-        present = set(list_dir(spark, f"{base}/{name}"))
-        for b in json.loads(read_text(spark, manifest)):
-            folder = f"bucket={b}"
-            latest[int(b)] = f"{base}/{name}/{folder}" if folder in present else None
-    return latest
+def timelines(store: TableStore) -> DeltaTable:
+    return DeltaTable(store, HISTORY_TABLE, TIMELINE_SCHEMA, newest_per_order, ("bucket",))
 
 
-def read_history(spark: SparkSession, store: TableStore, buckets=None) -> DataFrame:
-    """The current incremental history, or the given buckets of it."""
-    folders = published_buckets(spark, store)
-    paths = [p for b, p in sorted(folders.items()) if p and (buckets is None or b in buckets)]
-    if not paths:
-        fields = [f for f in silver.ORDER_CHANGE_SCHEMA.fields if f.name != "operation"]
-        fields += [StructField(H.START, TimestampType()), StructField(H.END, TimestampType())]
-        return spark.createDataFrame([], StructType(fields))
-    return spark.read.option("recursiveFileLookup", "true").parquet(*paths).select(*HISTORY_COLUMNS)
+def read_history(spark: SparkSession, store: TableStore) -> DataFrame:
+    """The current incremental history."""
+    return timelines(store).read().filter(F.col("operation") != H.DELETE).select(*HISTORY_COLUMNS)
 
 
 def apply_changes(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int,
-                  buckets: int = DEFAULT_BUCKETS) -> list[int]:
-    """Fold one micro-batch of raw changes into the log and the history.
-
-    Returns the buckets it republished.
-    """
-    changes = H.valid_changes(silver.order_changes(batch)).withColumn("bucket", bucket_of("order_id", buckets))
-    log_path = store.append(changes, LOG_TABLE, partition_by=("bucket",))
-    touched = changes.select("order_id", "bucket").distinct()
-    touched_buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
-    if not touched_buckets:
-        return []
-    log = spark.read.parquet(log_path).filter(F.col("bucket").isin(touched_buckets))
-    rebuilt = H.scd2(H.resolve_changes(log.join(touched.select("order_id"), "order_id", "left_semi")
-                                       .drop("bucket")))
-    old = read_history(spark, store, set(touched_buckets))
-    kept = old.join(touched.select("order_id"), "order_id", "left_anti")
-    content = kept.unionByName(rebuilt.select(*HISTORY_COLUMNS)) \
-        .withColumn("bucket", bucket_of("order_id", buckets))
-    target = f"{store.path(HISTORY_TABLE)}/v-{batch_id:012d}-{new_run_id()}"
-    content.write.mode("errorifexists").partitionBy("bucket").parquet(target)
-    write_text(spark, f"{target}/{MANIFEST}", json.dumps(touched_buckets))
-    return touched_buckets
+                  buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the timelines of all orders that a micro-batch of raw changes touches."""
+    table = timelines(store)
+    changes = H.resolve_changes(H.valid_changes(silver.order_changes(batch))).persist()
+    try:
+        bucket = F.pmod(F.xxhash64(H.ORDER_KEY), F.lit(buckets)).cast("int")
+        touched = [row.bucket for row in changes.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        rows = table.rows().filter(F.col("bucket").isin(touched))
+        known = newest_per_order(rows.join(changes.select(H.ORDER_KEY).distinct(), H.ORDER_KEY, "left_semi"))
+        resolved = H.resolve_changes(known.select(changes.columns).unionByName(changes))
+        table.add(H.timeline(resolved).withColumn("bucket", bucket), batch_id)
+    finally:
+        changes.unpersist()
 
 
 def order_history_stream(spark: SparkSession, landing: str, store: TableStore,

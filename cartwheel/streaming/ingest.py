@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from cartwheel.functions.parsing import utf8_text
 from cartwheel.operators import history as H
@@ -165,6 +165,10 @@ ORDER_LANDING_SCHEMA = StructType(silver.ORDER_CHANGE_SCHEMA.fields + [
 EVENT_LANDING_SCHEMA = StructType([
     StructField(name, DoubleType() if name == "event_value" else StringType()) for name in silver.EVENT_FIELDS])
 
+STREAM_RECORD_SCHEMA = StructType([
+    StructField("partition_key", StringType()), StructField("sequence_number", StringType()),
+    StructField("arrival_ts", TimestampType()), StructField("data", BinaryType()), StructField("shard_id", StringType())])
+
 RAW_ORDER_COLUMNS = silver.CHANGE_COLUMNS + ["ingest_timestamp", "ingest_date", "source_file"]
 RAW_EVENT_COLUMNS = [c for c in silver.EVENT_FIELDS] + ["ingest_timestamp", "ingest_date", "source_file"]
 RAW_CUSTOMER_COLUMNS = silver.CUSTOMER_FIELDS + ["ingest_timestamp", "ingest_date", "source_file"]
@@ -246,11 +250,7 @@ def ingest_stream_records(spark: SparkSession, stream_name: str | None, store: T
     """
     if not stream_name:
         raise ValueError("no stream named: give the location of the stream's records")
-    schema = StructType([
-        StructField("partition_key", StringType()), StructField("sequence_number", StringType()),
-        StructField("arrival_ts", TimestampType()),
-        StructField("data", silver.BinaryType()), StructField("shard_id", StringType())])
-    stream = read_landing(spark, stream_name, fmt, schema, max_files,
+    stream = read_landing(spark, stream_name, fmt, STREAM_RECORD_SCHEMA, max_files,
                           {"latestFirst": "false"})
     envelopes = stream.select(
         "partition_key", "sequence_number", F.col("arrival_ts").alias("kinesis_timestamp"),
