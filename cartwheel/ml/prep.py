@@ -145,7 +145,10 @@ PSI_ALERT = 0.2
 
 def feature_drift(features: DataFrame, customers: DataFrame, split_date: str = "2024-01-01",
                   end_date: str = "2025-01-01") -> DataFrame:
-    """Population stability index per numeric feature: current vs baseline signups."""
+    """Population stability index per numeric feature: current vs baseline signups.
+
+    Without customers in one of the groups there is nothing to compare: psi and ``drifted`` are NULL.
+    """
     signup = customers.select("customer_id", "signup_date")
     rows = features.join(signup, "customer_id").filter(F.col("signup_date").isNotNull())
     group = F.when(F.col("signup_date") < F.to_date(F.lit(split_date)), F.lit("baseline")) \
@@ -168,8 +171,8 @@ def feature_drift(features: DataFrame, customers: DataFrame, split_date: str = "
     grid = sizes.select("feature", "baseline_rows", "current_rows",
                         F.explode(F.sequence(F.lit(-1), F.lit(PSI_BINS - 1))).alias("bin"))
     full = grid.join(counts, ["feature", "bin"], "left").fillna(0, ["b", "c"])
-    share_b = F.col("b").cast("double") / F.col("baseline_rows").cast("double")
-    share_c = F.col("c").cast("double") / F.col("current_rows").cast("double")
+    share_b = F.try_divide(F.col("b").cast("double"), F.col("baseline_rows").cast("double"))
+    share_c = F.try_divide(F.col("c").cast("double"), F.col("current_rows").cast("double"))
     sb = F.when(share_b == 0, F.lit(PSI_FLOOR)).otherwise(share_b)
     sc = F.when(share_c == 0, F.lit(PSI_FLOOR)).otherwise(share_c)
     terms = full.withColumn("term", (sc - sb) * F.log(sc / sb))

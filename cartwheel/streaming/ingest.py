@@ -9,7 +9,9 @@ drop rule are counted per rule with ``observe`` while the batch is written.
 
 from __future__ import annotations
 
+import csv
 import json
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -99,6 +101,42 @@ def read_landing(spark: SparkSession, path: str, fmt: str, schema: StructType,
     return reader.load(stream_location(spark, path))
 
 
+def _file_key(path):
+    """A file's address with one slash after ``file:``, since Spark writes both forms."""
+    return re.sub("^file:/+", "file:/", path) if isinstance(path, str) else F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def csv_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header): the column names in the first line of every CSV file of a landing folder."""
+    jvm, conf, rows = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for address in spark.read.text(path).inputFiles():
+        file = jvm.org.apache.spark.paths.SparkPath.fromUrlString(address).toPath()
+        stream = file.getFileSystem(conf).open(file)
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        rows.append((_file_key(address), next(csv.reader([(line or "").lstrip("\ufeff")]), [])))
+    return spark.createDataFrame(rows, "file string, header array<string>")
+
+
+def read_csv_landing(spark: SparkSession, path: str, fields: list[str],
+                     max_files: int | None = DEFAULT_MAX_FILES) -> DataFrame:
+    """Stream CSV exports with header rows as text columns ``fields``, each found by its name.
+
+    Files may have the columns in any order. One that a file lacks is NULL in its rows, and others are
+    left out. A file that lands while the query starts fails its batch, which the next run repeats.
+    """
+    headers = csv_headers(spark, path)
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    schema = StructType([StructField(f"_{k}", StringType()) for k in range(width)])
+    rows = read_landing(spark, path, "csv", schema, max_files, {"header": "true"}).withColumn(
+        "file", _file_key(F.col("_metadata.file_path"))).join(headers, "file", "left")
+    header = F.coalesce("header", F.raise_error(F.concat(F.lit("no header read yet: "), "file")).cast("array<string>"))
+    values = F.map_from_arrays(header, F.slice(F.array(*schema.fieldNames()), 1, F.size(header)))
+    return rows.withColumn("__row", values).select(*(F.col("__row")[name].alias(name) for name in fields), "file")
+
+
 def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by=(),
                   protected: bool = False, available_now: bool = True,
                   processing_time: str | None = None) -> StreamingQuery:
@@ -171,6 +209,8 @@ STREAM_RECORD_SCHEMA = StructType([
 
 RAW_ORDER_COLUMNS = silver.CHANGE_COLUMNS + ["ingest_timestamp", "ingest_date", "source_file"]
 RAW_EVENT_COLUMNS = [c for c in silver.EVENT_FIELDS] + ["ingest_timestamp", "ingest_date", "source_file"]
+#: What an export says about itself.
+EXPORT_LINEAGE = ["export_file", "exported_at"]
 RAW_CUSTOMER_COLUMNS = silver.CUSTOMER_FIELDS + ["ingest_timestamp", "ingest_date", "source_file"]
 RAW_STREAM_COLUMNS = ["partition_key", "sequence_number", "kinesis_timestamp", "data",
                       "ingest_timestamp", "ingest_date"]
@@ -222,19 +262,21 @@ def ingest_crm_exports(spark: SparkSession, landing: str, store: TableStore,
                        max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet") -> IngestResult:
     """Append CRM export rows with lineage; keep rows with an id and a well-formed email.
 
-    CSV exports are read with a header row; their column names are read once and kept.
+    CSV exports have a header row, and each file's columns are found by their names in it.
     """
-    options = {"header": "true"} if fmt == "csv" else {}
-    schema = infer_schema(spark, landing, fmt, store.path("_schemas/crm_exports"), options)
-    stream = read_landing(spark, landing, fmt, schema, max_files, options)
+    if fmt == "csv":
+        stream = read_csv_landing(spark, landing, silver.CUSTOMER_FIELDS + EXPORT_LINEAGE, max_files)
+        source = F.coalesce("export_file", "file")
+    else:
+        schema = infer_schema(spark, landing, fmt, store.path("_schemas/crm_exports"))
+        stream = read_landing(spark, landing, fmt, schema, max_files)
+        source = _source(stream, "export_file")
     ts = F.current_timestamp()
+    exported = F.col("exported_at").try_cast("timestamp") if "exported_at" in stream.columns else F.lit(None)
     stamped = stream.select(
         *[F.col(c).cast("string") for c in silver.CUSTOMER_FIELDS],
-        F.col("exported_at").try_cast("timestamp").alias("exported_at") if "exported_at" in stream.columns else ts.alias("exported_at"),
-        F.col("export_file") if "export_file" in stream.columns
-        else F.col("_metadata.file_path").alias("export_file"),
-        ts.alias("ingest_timestamp"), F.to_date(ts).alias("ingest_date"),
-        _source(stream, "export_file").alias("source_file"))
+        F.coalesce(exported, ts).alias("exported_at"), source.alias("export_file"),
+        ts.alias("ingest_timestamp"), F.to_date(ts).alias("ingest_date"), source.alias("source_file"))
     kept = _with_rule_counts(stamped, silver.RAW_CUSTOMER_RULES, "raw_customers")
     path = store.path("raw_customers")
     q = append_stream(kept, path, store.checkpoint("raw_customers"), ("ingest_date",))

@@ -9,12 +9,12 @@ re-delivered export leaves the master as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from cartwheel.plans import masters, silver
 from cartwheel.sources.store import TableStore
-from cartwheel.streaming.ingest import read_landing
+from cartwheel.streaming.ingest import read_csv_landing, read_landing
 
 MASTER_TABLE = "customer_master"
 EXPORT_SCHEMA = StructType([StructField(c, StringType()) for c in silver.CUSTOMER_FIELDS]
@@ -25,8 +25,11 @@ EXPORT_SCHEMA = StructType([StructField(c, StringType()) for c in silver.CUSTOME
 def customer_master_stream(spark: SparkSession, landing: str, store: TableStore, fmt: str = "parquet",
                            files_per_batch: int = 1) -> DataFrame:
     """Apply every available export to the master, one batch at a time; return the master."""
-    options = {"header": "true"} if fmt == "csv" else {}
-    exports = read_landing(spark, landing, fmt, EXPORT_SCHEMA, files_per_batch, options)
+    if fmt == "csv":
+        exports = read_csv_landing(spark, landing, EXPORT_SCHEMA.fieldNames(), files_per_batch).withColumn(
+            "exported_at", F.col("exported_at").try_cast("timestamp"))
+    else:
+        exports = read_landing(spark, landing, fmt, EXPORT_SCHEMA, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = store.read(MASTER_TABLE) if store.versions(MASTER_TABLE) else None

@@ -110,6 +110,14 @@ def test_psi_is_zero_for_identical_groups(spark):
     assert out["total_orders"].baseline_rows == 100 and out["total_orders"].current_rows == 100
 
 
+def test_drift_without_a_baseline_group_is_unknown(spark):
+    feats = _labelled(spark, 40).withColumns({c: F.lit(1) for c in prep.NUMERIC if c not in (
+        "total_orders", "total_revenue", "days_since_last_order")})
+    signups = feats.select("customer_id", F.lit("2024-05-01").cast("date").alias("signup_date"))
+    rows = prep.feature_drift(feats, signups).collect()
+    assert len(rows) == 11 and {(r.baseline_rows, r.current_rows, r.psi, r.drifted) for r in rows} == {(0, 40, None, None)}
+
+
 def test_promotion_threshold_is_strict(spark, scratch):
     class Run:
         run_id = "r1"

@@ -235,3 +235,25 @@ def test_an_earlier_delivery_in_a_later_batch_replaces_the_row(spark, scratch):
     got = silver_streams.read_clean_events(spark, store).select("event_id", "event_type").collect()
     # e2's first delivery has an unknown type, so its later one goes too.
     assert sorted(map(tuple, got)) == [("e1", "search"), ("e3", "view")]
+
+
+@pytest.mark.parametrize("runs", [1, 2])
+def test_csv_columns_are_found_by_their_names(spark, tmp_path, runs):
+    # Made-up customer records for the test.
+    files = {
+        "a": "customer_id,email,phone,ssn,country\nC1,a@x.org,1,0-1,France\n",
+        "b": "country,extra,email,customer_id,ssn\nSpain,9,b@x.org,C2,0-2\n\"Le, Havre\",9,c@x.org,C3,\n",
+        "c": "email,customer_id\nd@x.org,C4\n",
+    }
+    landing = tmp_path / "crm exports"
+    landing.mkdir()
+    store = TableStore(spark, f"{tmp_path}/store")
+    for k, (name, text) in enumerate(files.items()):
+        (landing / f"{name}.csv").write_text(text)
+        if runs == 2 and k == 0:
+            ingest.ingest_crm_exports(spark, str(landing), store, fmt="csv")
+    ingest.ingest_crm_exports(spark, str(landing), store, fmt="csv")
+    rows = spark.read.parquet(store.path("raw_customers")).select("customer_id", "email", "phone", "ssn", "country").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("C1", "a@x.org", "1", "0-1", "France"), ("C2", "b@x.org", None, "0-2", "Spain"),
+        ("C3", "c@x.org", None, None, "Le, Havre"), ("C4", "d@x.org", None, None, None)]
