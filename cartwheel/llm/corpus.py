@@ -50,5 +50,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     happens to executors, and start from a short plan.
     """
     path = f"{shared_root(df.sparkSession)}/{name}-{new_run_id()}"
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
