@@ -6,11 +6,11 @@ of similar documents never becomes rows of pairs:
 1. Equal sets form one class, and only its first document goes on.
 2. A linked set shares at least three quarters of its runs, so sets with more runs of their own than
    that, already within a fixed part of all hashes, have no partner.
-3. The rest are indexed by their rarest runs: two linked sets have a common one among them. Index
-   entries carry a run's position, and entries whose position leaves too few runs are skipped.
+3. The rest are indexed by their rarest runs: two linked sets have a common one among them.
 4. Each set is first compared with one set that it shares most index entries with. A set this similar
    takes over the other's component.
-5. Entries that still bring different components together give the pairs left to verify.
+5. Sets that still share an index entry with another component are compared in full, in blocks, and
+   only links between components become rows.
 6. All links lie within components. Their sets are compared in blocks by their differences from one
    leading set: what two sets share follows from what each shares with it and from the differences
    that they have in common.
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from cartwheel.llm.bytescan import (
     ASCII_WHITESPACE, byte_class, mix, shingle_sets)
 from cartwheel.llm.corpus import documents, map_batches, written
-from cartwheel.llm.set_blocks import in_block_pairs, linked_sets
+from cartwheel.llm.set_blocks import in_block_pairs, joining_links, linked_sets
 
 WIDTH = 5
 #: Sets are first judged by the runs whose hash falls into this share of all hashes.
@@ -175,8 +175,7 @@ def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
     own = F.col("n") - F.size("runs")
     depth = (F.col("n") - _least(F.col("n")) + 1 - own).cast("int")
     entries = written(
-        lists.select("id", "n", own.alias("own"), F.posexplode(F.slice("runs", 1, F.greatest(depth, F.lit(0)))).alias("at", "run"))
-        .select("id", "n", "run", (F.col("own") + F.col("at")).alias("before")), "index-entries")
+        lists.select("id", F.explode(F.slice("runs", 1, F.greatest(depth, F.lit(0)))).alias("run")), "index-entries")
 
     # One comparison for each set, with the set that leads most of its index entries.
     leads = entries.withColumn("lead", F.min("id").over(seen)).where("lead <> id")
@@ -190,13 +189,10 @@ def _grouped(docs: DataFrame, count_links: bool) -> DataFrame:
         entries.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         .withColumn("mixed", F.min("label").over(seen) != F.max("label").over(seen)).where("mixed")
     )
-    labelled = written(labelled.select("id", "n", "run", "before", "label"), "mixed-entries")
-    a, b = labelled.alias("a"), labelled.alias("b")
-    left = F.least(F.col("a.n") - F.col("a.before"), F.col("b.n") - F.col("b.before"))
-    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.label") < F.col("b.label"))
-                   & (7 * left >= 3 * (F.col("a.n") + F.col("b.n")))).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-    labels = components(links.unionByName(_verified(pairs, lists)))
+    labelled = written(labelled.select("id", "run"), "mixed-entries")
+    leaders = labelled.groupBy("run").agg(F.min("id").alias("b"))
+    groups = components(labelled.join(leaders, "run").select(F.col("id").alias("a"), "b"))
+    labels = components(links.unionByName(joining_links(groups, lists, labels, 75)))
 
     known = classes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     firsts = known.groupBy("label").agg(F.min("first").alias("first"))

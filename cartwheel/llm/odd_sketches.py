@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.bytescan import ASCII_WHITESPACE, byte_class, mix, shingle_sets
 from cartwheel.llm.corpus import documents, map_batches, written
-from cartwheel.llm.set_blocks import in_block_pairs, linked_sets
+from cartwheel.llm.set_blocks import joining_links
 from cartwheel.operators.components import components
 
 WIDTH = 2
@@ -112,17 +112,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         100 * both >= 80 * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b")
 
 
-def _joining_links(sets: pa.Table) -> pa.Table:
-    """One link (a, b) for any two components of a pair of blocks that have links."""
-    runs = sets.column("runs").combine_chunks()
-    ids, component = np.asarray(sets.column("id")), np.asarray(sets.column("component"))
-    a, b = np.nonzero(np.triu(linked_sets(np.asarray(runs.value_lengths()), runs, 80)))
-    a, b = a[component[a] != component[b]], b[component[a] != component[b]]
-    ends = np.sort(np.column_stack([component[a], component[b]]), 1)
-    _, chosen = np.unique(ends, axis=0, return_index=True)
-    return pa.table({"a": ids[a[chosen]], "b": ids[b[chosen]]})
-
-
 def _mixed_entries(entries: DataFrame, labels: DataFrame | None) -> DataFrame:
     """The entries of buckets that hold several components, with their labels."""
     known = entries.withColumn("label", F.col("id")) if labels is None else entries.join(labels, "id", "left").withColumn(
@@ -158,10 +147,7 @@ def _linked_classes(classes: DataFrame, keyed: DataFrame) -> DataFrame:
     mixed = _mixed_entries(entries, labels)
     leads = mixed.groupBy("bucket").agg(F.min("id").alias("b"))
     groups = components(mixed.select("bucket", F.col("id").alias("a")).join(leads, "bucket").select("a", "b"))
-    members = groups.join(sets, "id").join(labels.select("id", F.col("label").alias("component")), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    joining = in_block_pairs(members).groupBy("label", "low", "high").applyInArrow(_joining_links, "a long, b long")
-    return components(links.unionByName(joining))
+    return components(links.unionByName(joining_links(groups, sets.withColumn("n", F.size("runs")), labels, 80)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -62,3 +62,26 @@ def linked_sets(n: np.ndarray, runs: pa.ListArray, percent: int) -> np.ndarray:
     linked = 100 * both >= percent * (n[:, None] + n[None, :] - both)
     np.fill_diagonal(linked, False)
     return linked
+
+
+def joining_links(groups: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of one group that lie in different components so far.
+
+    `groups` and `components` have an `id` and its `label`; a set without a component is one itself. `sets`
+    has the `id`, `n` and `runs` of each. All sets of a group are compared in full, but only one link for
+    any two components of a pair of blocks becomes a row.
+    """
+
+    def run(sets: pa.Table) -> pa.Table:
+        ids, component = np.asarray(sets.column("id")), np.asarray(sets.column("component"))
+        linked = linked_sets(np.asarray(sets.column("n")), sets.column("runs").combine_chunks(), percent)
+        a, b = np.nonzero(np.triu(linked))
+        a, b = a[component[a] != component[b]], b[component[a] != component[b]]
+        ends = np.sort(np.column_stack([component[a], component[b]]), 1)
+        _, chosen = np.unique(ends, axis=0, return_index=True)
+        return pa.table({"a": ids[a[chosen]], "b": ids[b[chosen]]})
+
+    known = components.select("id", F.col("label").alias("component"))
+    members = groups.join(sets.select("id", "n", "runs"), "id").join(known, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    return in_block_pairs(members).groupBy("label", "low", "high").applyInArrow(run, "a long, b long")
