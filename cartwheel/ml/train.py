@@ -44,8 +44,8 @@ class GbtSettings:
     seed: int = 42
 
 
-def churn_pipeline(settings: GbtSettings = GbtSettings()) -> Pipeline:
-    """The churn model's preparation and classifier as one estimator."""
+def preparation() -> list:
+    """Stages that turn a customer's thirteen inputs into one vector ``features``."""
     filled = ", ".join(f"coalesce({c}, '{prep.UNKNOWN}') AS {c}__filled" for c in prep.CATEGORICAL)
     fill = SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
     index = StringIndexer(inputCols=[f"{c}__filled" for c in prep.CATEGORICAL], outputCols=prep.ENCODED,
@@ -54,13 +54,17 @@ def churn_pipeline(settings: GbtSettings = GbtSettings()) -> Pipeline:
     scaled = [f"{c}__std" for c in prep.FEATURES]
     impute = MedianImputer(inputCols=prep.FEATURES, outputCols=imputed)
     scale = PopulationScaler(inputCols=imputed, outputCols=scaled)
-    assemble = VectorAssembler(inputCols=scaled, outputCol="features", handleInvalid="keep")
+    return [fill, index, impute, scale, VectorAssembler(inputCols=scaled, outputCol="features", handleInvalid="keep")]
+
+
+def churn_pipeline(settings: GbtSettings = GbtSettings()) -> Pipeline:
+    """The churn model's preparation and classifier as one estimator."""
     gbt = GBTClassifier(featuresCol="features", labelCol=prep.LABEL, maxIter=settings.trees,
                         maxDepth=settings.depth, stepSize=settings.rate,
                         subsamplingRate=settings.subsample,
                         minInstancesPerNode=max(1, settings.min_split // 2), seed=settings.seed,
                         checkpointInterval=CHECKPOINT_EVERY)
-    return Pipeline(stages=[fill, index, impute, scale, assemble, gbt])
+    return Pipeline(stages=[*preparation(), gbt])
 
 
 def _training_rows(df: DataFrame) -> DataFrame:
