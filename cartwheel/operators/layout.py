@@ -7,6 +7,7 @@ version, so readers switch from the old files to the new ones at once.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import MapType
 
 ROW_POSITION = "__pos"
 
@@ -131,7 +132,8 @@ def spread_for_write(df: DataFrame, partition_by: list[str], rows_per_file: int
     counts = df.groupBy(*partition_by).agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)), F.lit(1)).cast("int").alias("__slots"))
     tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    spread_key = F.col(key) if key else F.struct(*[F.col(c) for c in df.columns])
+    spread_key = F.col(key) if key else F.struct(
+        *[F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)])  # maps have no hash
     slotted = _join_with_nulls(df, F.broadcast(counts), partition_by) \
         .withColumn("__slot", F.pmod(F.xxhash64(spread_key), F.col("__slots")))
     return slotted.repartition(tasks, *partition_by, "__slot").drop("__slots", "__slot")
