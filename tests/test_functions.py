@@ -1,24 +1,17 @@
 """Column functions and single-table rules, on small rows built here."""
 
 import datetime as dt
+import math
+import random
 
 from pyspark.sql import Row, functions as F
-from pyspark.sql.types import TimestampType
 
 from cartwheel.functions import business, parsing, privacy
 from cartwheel.functions.calendar import calendar_parts
 from cartwheel.operators.dedupe import first_per_key, latest_per_key
 from cartwheel.operators.quality import Rule, WARN, apply_rules, expect_or_drop, rule_counts
 from cartwheel.plans import gold, silver
-
-
-def test_event_time_is_a_timestamp(spark):
-    df = spark.createDataFrame([("evt_001", "click", "2024-01-15 10:30:00", "C1", "10.5")],
-                               "event_id string, event_type string, event_timestamp string, "
-                               "customer_id string, event_value string")
-    out = silver.type_events(df.withColumn("session_duration_seconds", F.lit(None).cast("string")))
-    assert out.schema["event_timestamp"].dataType == TimestampType()
-    assert out.count() == 1
+from cartwheel.sources import tables
 
 
 def test_event_time_forms(spark):
@@ -33,15 +26,6 @@ def test_event_time_forms(spark):
     assert got[9:] == [dt.datetime(2024, 9, 22, 13, 1, 16, 19123), dt.datetime(2024, 9, 22, 13, 1, 16), None]
 
 
-def test_first_delivery_keeps_two_of_three(spark):
-    rows = [("evt_001", "click", dt.datetime(2024, 1, 15, 10, 30, 1), "f2"),
-            ("evt_001", "click", dt.datetime(2024, 1, 15, 10, 30, 0), "f1"),
-            ("evt_002", "view", dt.datetime(2024, 1, 15, 10, 31, 0), "f1")]
-    df = spark.createDataFrame(rows, "event_id string, event_type string, landed_at timestamp, landing_file string")
-    out = {r.event_id: r.landing_file for r in first_per_key(df, "event_id", ["landed_at", "landing_file"]).collect()}
-    assert out == {"evt_001": "f1", "evt_002": "f1"}
-
-
 def test_latest_per_key_breaks_ties_by_second_column(spark):
     t = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame([("c", t, "a", 1), ("c", t, "b", 2), ("d", None, "z", 3)],
@@ -72,40 +56,11 @@ def test_email_shape(spark):
     assert got == [True, True, False, False, False, None, True]
 
 
-def test_known_event_types_only(spark):
-    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(
-        ["click", "view", "invalid_type", "unknown", "purchase"])], "event_id string, event_type string")
-    assert expect_or_drop(df, silver.CLEAN_EVENT_RULES).count() == 3
-
-
-def test_event_date_stays_on_its_day(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 3, 15, 23, 59, 59),)], "ts timestamp")
-    parts = calendar_parts("ts")
-    row = df.select(parts["event_date"].alias("d"), parts["event_hour"].alias("h"),
-                    parts["is_weekend"].alias("w")).first()
-    assert row.d == dt.date(2024, 3, 15) and row.h == 23 and row.w is False
-
-
 def _orders(spark, rows):
     return spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, quantity bigint, "
                                        "unit_price string, status string, created_at timestamp, updated_at timestamp")
 
 
-def test_daily_revenue_counts_refunds(spark):
-    d1, d2 = dt.datetime(2024, 1, 15, 9), dt.datetime(2024, 1, 16, 9)
-    cur = _orders(spark, [("1", "a", "p", 2, "50.00", "completed", d1, d1),
-                          ("2", "b", "p", 1, "75.00", "completed", d1, d1),
-                          ("3", "a", "p", 3, "25.00", "refunded", d1, d1),
-                          ("4", "c", "p", 1, "100.00", "completed", d2, d2)])
-    rows = {r.order_date: r for r in gold.daily_revenue(cur).collect()}
-    first = rows[dt.date(2024, 1, 15)]
-    assert first.total_revenue == 250.0 and first.total_orders == 3 and first.unique_customers == 2
-    assert first.refunded_revenue == 75.0 and first.refund_count == 1 and abs(first.refund_rate - 1 / 3) < 1e-12
-    second = rows[dt.date(2024, 1, 16)]
-    assert second.total_revenue == 100.0 and second.refunded_revenue is None
-    assert second.refund_count == 0 and second.refund_rate == 0.0
-
-
 def test_prices_are_plain_decimals(spark):
     df = spark.createDataFrame([(p,) for p in ["12.34", " 12.50 ", "n/a", "", "1,299.00", "12.34 USD",
                                                None, "NULL", "7"]], "p string")
@@ -125,19 +80,6 @@ def test_truncated_ints(spark):
     assert [r.i for r in df.select(parsing.truncated_int("s").alias("i")).collect()] == [None, 12, -3, None, 150, None]
 
 
-def test_segments_and_boundaries(spark):
-    df = spark.createDataFrame([(v,) for v in [15000.0, 5000.0, 500.0, 10.0, 10000.0, 1000.0, 100.0, 99.99, None]],
-                               "r double")
-    got = [r.s for r in df.select(business.segment("r").alias("s")).collect()]
-    assert got == ["VIP", "High Value", "Regular", "Occasional", "VIP", "High Value", "Regular",
-                   "Occasional", "Occasional"]
-
-
-def test_churn_is_strictly_over_ninety_days(spark):
-    df = spark.createDataFrame([(30,), (91,), (90,), (None,)], "d int")
-    assert [r.c for r in df.select(business.churn_flag("d").alias("c")).collect()] == [False, True, False, None]
-
-
 def test_warnings_keep_rows_and_count(spark):
     df = spark.createDataFrame([(None,), (-1.0,), (0.0,)], "event_value double")
     rules = [Rule("positive_value", "event_value >= 0", WARN)]
@@ -212,3 +154,58 @@ def test_long_fractions_are_cut_toward_zero(spark):
     texts = ["12.9999999999", "-3.99999999999999999999999999999", "2147483647.9", "2147483648", "7."]
     df = spark.createDataFrame([(s,) for s in texts], "s string")
     assert [r.i for r in df.select(parsing.truncated_int("s").alias("i")).collect()] == [12, -3, 2147483647, None, 7]
+
+
+def test_typing_events_changes_no_row_count(spark, small_dir):
+    landed = tables.web_events(spark, small_dir)
+    typed = silver.type_events(landed)
+    assert typed.count() == landed.count()
+    assert {c: typed.schema[c].dataType.simpleString() for c in ("event_timestamp", "session_duration_seconds", "event_date")} == {
+        "event_timestamp": "timestamp", "session_duration_seconds": "int", "event_date": "date"}
+
+
+def test_first_delivery_does_not_depend_on_row_order(spark):
+    rng = random.Random(21)
+    rows = [(f"k{rng.randrange(30)}", dt.datetime(2024, 8, 1) + dt.timedelta(hours=rng.randrange(9)), f"file-{rng.randrange(4)}")
+            for _ in range(200)]
+    df = spark.createDataFrame(rows, "event_id string, landed_at timestamp, landing_file string").repartition(5)
+    got = {r.event_id: (r.landed_at, r.landing_file) for r in first_per_key(df, "event_id", ["landed_at", "landing_file"]).collect()}
+    assert got == {key: min(row[1:] for row in rows if row[0] == key) for key in {row[0] for row in rows}}
+
+
+def test_event_types_count_only_as_written(spark):
+    spellings = [change(t) for t in silver.EVENT_TYPES for change in (str, str.title, lambda x: f"{x} ", lambda x: x[:-1])]
+    df = spark.createDataFrame([(t,) for t in [*spellings, "", None]], "event_type string")
+    assert [r.event_type for r in expect_or_drop(df, silver.CLEAN_EVENT_RULES[1:]).collect()] == list(silver.EVENT_TYPES)
+
+
+def test_calendar_parts_of_every_hour_around_a_leap_day(spark):
+    hours = [dt.datetime(2024, 2, 26) + dt.timedelta(hours=k) for k in range(8 * 24)]
+    rows = spark.createDataFrame([(h,) for h in hours], "at timestamp").withColumns(calendar_parts("at")).collect()
+    assert [(r.event_date, r.event_hour, r.is_weekend) for r in rows] == [(h.date(), h.hour, h.weekday() > 4) for h in hours]
+
+
+def test_daily_revenue_adds_up_to_all_orders(spark):
+    rng = random.Random(22)
+    orders = [(str(k), f"c{rng.randrange(9)}", "p", rng.randrange(1, 5), f"{rng.randrange(1, 4000) / 4:.2f}",
+               rng.choice(["completed", "refunded", "pending"]), at := dt.datetime(2024, 7, 1 + rng.randrange(4), 8), at) for k in range(80)]
+    days = gold.daily_revenue(_orders(spark, orders)).collect()
+    for day in days:
+        own = [o for o in orders if o[6].date() == day.order_date]
+        back = [o[3] * float(o[4]) for o in own if o[5] == "refunded"]
+        assert (day.total_orders, day.unique_customers, day.refund_count) == (len(own), len({o[1] for o in own}), len(back))
+        assert (day.refunded_revenue or 0) == sum(back) and math.isclose(day.refund_rate, len(back) / len(own))
+    assert sum(day.total_revenue for day in days) == sum(o[3] * float(o[4]) for o in orders)
+
+
+def test_a_segment_begins_at_its_least_revenue(spark):
+    steps = [(-math.inf, "Occasional"), (100.0, "Regular"), (1000.0, "High Value"), (10000.0, "VIP")]
+    for (_, below), (least, name) in zip(steps, steps[1:]):
+        df = spark.createDataFrame([(math.nextafter(least, 0),), (least,)], "r double")
+        assert [r.s for r in df.select(business.segment("r").alias("s")).collect()] == [below, name]
+
+
+def test_customers_churn_after_a_quarter_without_orders(spark):
+    flags = spark.range(200).select("id", business.churn_flag("id").alias("churned"))
+    assert flags.filter("churned").agg(F.min("id"), F.count("*")).first() == (91, 109)
+    assert spark.sql("select cast(null as int) as d").select(business.churn_flag("d").alias("c")).first().c is None
