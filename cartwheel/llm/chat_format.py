@@ -9,6 +9,7 @@ Turns stream through one task in order, a few at a time, so a conversation may b
 
 - A null text or role is read as empty. A role the template does not know is kept, without loss, and
   makes the conversation invalid from there on; so does a role out of order.
+- A turn without a conversation id belongs to no conversation and is left out.
 - Turns with the same number are ordered by role and text. An empty table gives an empty result.
 - Only `conv_id`, `turn`, `role` and `text` are read.
 """

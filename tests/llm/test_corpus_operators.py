@@ -259,3 +259,12 @@ def test_one_row_of_each_group_keeps_all_its_columns(spark):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, text, "a", 5), (3, "other words", "c", None)]
+
+
+def test_turns_of_no_conversation_are_left_out(spark):
+    # Made-up chat turns for the test.
+    turns = spark.createDataFrame([(None, 0, "user", "hi"), (4, 0, "user", None), (4, 1, None, "x")],
+                                  "conv_id long, turn int, role string, text string")
+    rows = chat_format.read_back(chat_format.format_conversations(turns)).collect()
+    assert [(row.conv_id, row.n_turns, row.valid) for row in rows] == [(4, 2, False)]
+    assert chat_format.read_back(chat_format.format_conversations(turns.limit(0))).count() == 0
