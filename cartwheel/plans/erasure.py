@@ -32,7 +32,7 @@ def plain_id(customer: Column | str) -> Column:
     return F.upper(F.trim(F.col(customer) if isinstance(customer, str) else customer))
 
 
-def named_customers(table: str, rows: DataFrame) -> list[Column]:
+def named_customers(table: str) -> list[Column]:
     """The columns of a raw table that name customers; payloads are read from ``__user``."""
     if table in (tables.STREAM_RECORDS, tables.APP_STREAM_RECORDS):
         return [plain_id("partition_key"), plain_id("__user")]
@@ -46,7 +46,7 @@ def marked(table: str, rows: DataFrame, requests: DataFrame) -> DataFrame:
         payload = parse_payload(rows.select("*", utf8_text("data").alias("__text")), "__text")
         rows = payload.select(*columns, F.col("user_id").alias("__user"))
     hits = []
-    for k, key in enumerate(named_customers(table, rows)):
+    for k, key in enumerate(named_customers(table)):
         asked = requests.select(F.col("customer_id").alias(f"__asked_{k}"))
         rows = rows.join(asked, key == F.col(f"__asked_{k}"), "left")
         hits.append(F.col(f"__asked_{k}").isNotNull())
