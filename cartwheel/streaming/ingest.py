@@ -5,6 +5,10 @@ which records committed files in ``_spark_metadata``: a stopped or failed
 query restarts from its checkpoint without losing or doubling rows, and any
 split of the input into micro-batches gives the same table. Rows failing a
 drop rule are counted per rule with ``observe`` while the batch is written.
+
+Each ``ingest_*`` function reads all that has landed and returns its totals. With
+an interval ``every``, such as "1 minute", it goes on until the returned
+``RunningIngestion`` is stopped.
 """
 
 from __future__ import annotations
@@ -12,7 +16,6 @@ from __future__ import annotations
 import csv
 import json
 import re
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,7 @@ from cartwheel.operators import history as H
 from cartwheel.operators.quality import passes_all, violation_metrics
 from cartwheel.plans import silver
 from cartwheel.sources.store import TableStore, is_file, list_dir, path_exists, read_text, write_text
+from cartwheel.streaming.totals import IngestResult, RunningIngestion, drain
 
 DEFAULT_MAX_FILES = 1000
 
@@ -31,17 +35,6 @@ class ResetRefused(RuntimeError):
     """Raised when a protected raw table would be rebuilt from scratch."""
 
 
-@dataclass
-class IngestResult:
-    """What one drain of an ingestion stream did."""
-
-    table: str
-    path: str
-    batches: int = 0
-    input_rows: int = 0
-    dropped: dict = field(default_factory=dict)
-
-
 # --------------------------------------------------------------------------
 # Schemas kept between runs
 # --------------------------------------------------------------------------
@@ -139,7 +132,7 @@ def read_csv_landing(spark: SparkSession, path: str, fields: list[str],
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by=(),
                   protected: bool = False, available_now: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start an append-only Parquet sink.
 
     ``protected`` tables refuse a reset: if the table already holds committed
@@ -153,6 +146,8 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, partition_by=(),
         .option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if name:
+        writer = writer.queryName(name)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -164,26 +159,17 @@ def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def drain(query: StreamingQuery, table: str, path: str) -> IngestResult:
-    """Wait for an ``availableNow`` query and total its observed metrics.
+def ingest(rows: DataFrame, store: TableStore, table: str, every: str | None, partition_by=(),
+           protected: bool = False) -> IngestResult | RunningIngestion:
+    """Append a stream to a raw table: until all is read, or in batches ``every`` interval until stopped."""
+    path = store.path(table)
 
-    A query remembers only its latest progress reports, so they are gathered while it runs.
-    """
-    batches = {}
-    running = True
-    while running:
-        running = not query.awaitTermination(0.5)
-        batches.update((p.batchId, p) for p in query.recentProgress if p.numInputRows)
-    if query.exception():
-        raise query.exception()
-    result = IngestResult(table=table, path=path, batches=len(batches))
-    for progress in batches.values():
-        result.input_rows += int(progress.numInputRows)
-        for metrics in (progress.observedMetrics or {}).values():
-            for name, value in metrics.asDict().items():
-                if name != "rows":
-                    result.dropped[name] = result.dropped.get(name, 0) + int(value or 0)
-    return result
+    def start(name: str | None = None) -> StreamingQuery:
+        return append_stream(rows, path, store.checkpoint(table), partition_by, protected, processing_time=every, name=name)
+
+    if every:
+        return RunningIngestion(rows.sparkSession, start, IngestResult(table, path))
+    return drain(start(), table, path)
 
 
 def _with_rule_counts(df: DataFrame, rules, name: str) -> DataFrame:
@@ -221,7 +207,8 @@ def _source(df: DataFrame, column: str):
 
 
 def ingest_order_changes(spark: SparkSession, landing: str, store: TableStore,
-                         max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet") -> IngestResult:
+                         max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet",
+                         every: str | None = None) -> IngestResult | RunningIngestion:
     """Append landed order changes with lineage; drop unknown operations and missing ids."""
     stream = read_landing(spark, landing, fmt, ORDER_LANDING_SCHEMA, max_files)
     ts = F.current_timestamp()
@@ -229,13 +216,12 @@ def ingest_order_changes(spark: SparkSession, landing: str, store: TableStore,
                             F.to_date(ts).alias("ingest_date"),
                             _source(stream, "landing_file").alias("source_file"))
     kept = _with_rule_counts(stamped, H.change_rules(), "raw_cdc_orders")
-    path = store.path("raw_cdc_orders")
-    q = append_stream(kept, path, store.checkpoint("raw_cdc_orders"), ("ingest_date",), protected=True)
-    return drain(q, "raw_cdc_orders", path)
+    return ingest(kept, store, "raw_cdc_orders", every, ("ingest_date",), protected=True)
 
 
 def ingest_web_events(spark: SparkSession, landing: str, store: TableStore,
-                      max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet") -> IngestResult:
+                      max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet",
+                      every: str | None = None) -> IngestResult | RunningIngestion:
     """Append landed events with lineage; keep rows with an id and a timestamp.
 
     Event fields are read as declared, so it does not matter which files come first; files from
@@ -253,18 +239,20 @@ def ingest_web_events(spark: SparkSession, landing: str, store: TableStore,
         ts.alias("ingest_timestamp"), F.to_date(ts).alias("ingest_date"),
         _source(stream, "landing_file").alias("source_file"))
     kept = _with_rule_counts(stamped, silver.RAW_EVENT_RULES, "raw_events")
-    path = store.path("raw_events")
-    q = append_stream(kept, path, store.checkpoint("raw_events"), ("ingest_date",), protected=True)
-    return drain(q, "raw_events", path)
+    return ingest(kept, store, "raw_events", every, ("ingest_date",), protected=True)
 
 
 def ingest_crm_exports(spark: SparkSession, landing: str, store: TableStore,
-                       max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet") -> IngestResult:
+                       max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet",
+                       every: str | None = None) -> IngestResult | RunningIngestion:
     """Append CRM export rows with lineage; keep rows with an id and a well-formed email.
 
-    CSV exports have a header row, and each file's columns are found by their names in it.
+    CSV exports have a header row, and each file's columns are found by their names in it. Headers are
+    read when a run starts, so CSV exports are ingested by runs that end, one for each delivery.
     """
     if fmt == "csv":
+        if every:
+            raise ValueError("CSV exports need a run for each delivery: leave out the interval")
         stream = read_csv_landing(spark, landing, silver.CUSTOMER_FIELDS + EXPORT_LINEAGE, max_files)
         source = F.coalesce("export_file", "file")
     else:
@@ -278,13 +266,12 @@ def ingest_crm_exports(spark: SparkSession, landing: str, store: TableStore,
         F.coalesce(exported, ts).alias("exported_at"), source.alias("export_file"),
         ts.alias("ingest_timestamp"), F.to_date(ts).alias("ingest_date"), source.alias("source_file"))
     kept = _with_rule_counts(stamped, silver.RAW_CUSTOMER_RULES, "raw_customers")
-    path = store.path("raw_customers")
-    q = append_stream(kept, path, store.checkpoint("raw_customers"), ("ingest_date",))
-    return drain(q, "raw_customers", path)
+    return ingest(kept, store, "raw_customers", every, ("ingest_date",))
 
 
 def ingest_stream_records(spark: SparkSession, stream_name: str | None, store: TableStore,
-                          max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet") -> IngestResult:
+                          max_files: int | None = DEFAULT_MAX_FILES, fmt: str = "parquet",
+                          every: str | None = None) -> IngestResult | RunningIngestion:
     """Read a message stream from its oldest retained record into the raw stream table.
 
     ``stream_name`` locates the stream's retained records; a missing name is
@@ -300,9 +287,7 @@ def ingest_stream_records(spark: SparkSession, stream_name: str | None, store: T
         F.current_timestamp().alias("ingest_timestamp"),
         F.to_date("arrival_ts").alias("ingest_date"))
     kept = _with_rule_counts(envelopes, silver.RAW_STREAM_RULES, "raw_kinesis_stream")
-    path = store.path("raw_kinesis_stream")
-    q = append_stream(kept, path, store.checkpoint("raw_kinesis_stream"))
-    return drain(q, "raw_kinesis_stream", path)
+    return ingest(kept, store, "raw_kinesis_stream", every)
 
 
 def committed_files(spark: SparkSession, path: str) -> list[str]:
