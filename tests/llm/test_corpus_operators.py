@@ -39,7 +39,9 @@ def by_id(df):
     return {row.doc_id: row for row in df.collect()}
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 0])
+def test_repeats_equal_brute_force(docs, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)  # at 0, every anchor's strings are counted by hash
     data = [(text or "").encode() for text in TEXTS]
     seen = {}
     for text in data:
