@@ -10,7 +10,7 @@ fragment. Documents send their fragments' hashes to the anchor's group:
 2. Different fragments with one anchor, at the edges of copies, are compared byte by byte: their
    Burrows-Wheeler transform is cut into runs, the match with the neighbour in suffix order is
    measured at run ends only, and streaming through the text gives all other matches, each one
-   shorter than the one before it.
+   shorter than the one before it. Fragments in which no string's hash occurs twice need no index.
 3. Anchors with too many rows for one index have their strings counted by hash instead.
 
 - A null text is empty. Strings never cross documents. An empty table gives an empty result.
@@ -128,7 +128,7 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_end[ends] = True
     text[~is_end] = data
     text[is_end] = 256 + np.arange(len(ends))  # each text ends in a symbol of its own
-    ranks, width, bits = [text], 1, int(text.max()).bit_length()
+    ranks, width, bits = [text], 1, int(text.max(initial=0)).bit_length()
     while width < np.diff(offsets).max(initial=0):  # each level orders strings twice as long
         if 2 * bits > 62:
             ranks[-1], bits = np.unique(ranks[-1], return_inverse=True)[1], len(text).bit_length()
@@ -153,10 +153,34 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(result[~is_end])
 
 
+def _strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every string of LENGTH bytes in fragments, the fragment that has it, and its place there."""
+    counts = np.diff(offsets) - LENGTH + 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = offsets[:-1][owner] + place
+    return span_hashes(data, at, at + LENGTH), owner, place
+
+
+def may_repeat(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Flags of the fragments with a string whose hash occurs twice; the others repeat nothing."""
+    hashes, owner, _ = _strings(data, offsets)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    flags = np.zeros(len(offsets) - 1, bool)
+    flags[owner[order[same]]] = flags[owner[order[same + 1]]] = True
+    return flags
+
+
 def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated parts of fragments that arrive by anchor; all fragments of an anchor share an index."""
+    """Repeated parts of fragments that arrive by anchor; all fragments of an anchor share an index.
+
+    Fragments without any string that may be repeated are left out of it: most of them share no more
+    than the anchor.
+    """
 
     def indexed(table: pa.Table) -> pa.RecordBatch:
+        table = table.filter(pa.array(may_repeat(*text_bytes(table.column("bytes").combine_chunks()))))
         data, offsets = text_bytes(table.column("bytes").combine_chunks())
         starts = repeated_starts(data, offsets)
         owner = np.searchsorted(offsets, starts, "right") - 1
@@ -192,12 +216,9 @@ def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(batch), 2000):
             part = batch.slice(i, 2000)
             data, offsets = text_bytes(part.column("bytes"))
-            counts = np.diff(offsets) - LENGTH + 1
-            owner = np.repeat(np.arange(len(part)), counts)
-            place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = offsets[:-1][owner] + place
+            hashes, owner, place = _strings(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(span_hashes(data, at, at + LENGTH).view(np.int64)), pa.array(np.asarray(part.column("ref"))[owner]),
+                [pa.array(hashes.view(np.int64)), pa.array(np.asarray(part.column("ref"))[owner]),
                  pa.array(np.asarray(part.column("start"))[owner] + place)], ["string", "ref", "start"])
 
 

@@ -5,12 +5,14 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import (
-    chat_format, decontaminate, fingerprints, jaccard_join, license_scan, packing, quality, repeats, sharding, url_filter)
+    chat_format, decontaminate, fingerprints, jaccard_join, license_scan, packing, quality, repeats, set_blocks, sharding,
+    url_filter)
 from cartwheel.llm.tokens import load_encoder
 
 RNG = random.Random(5)
@@ -57,6 +59,19 @@ def test_repeats_equal_brute_force(docs, monkeypatch, crowd):
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_only_fragments_that_may_repeat_are_indexed(monkeypatch):
+    rng, indexed, starts = random.Random(5), [], repeats.repeated_starts
+    texts = [rng.randbytes(260) for _ in range(50)]
+    texts += [b"a" + texts[7][:230], texts[7][20:] + b"b"]
+    batch = pa.RecordBatch.from_pydict({
+        "anchor": [1] * 50 + [1, 1], "ref": list(range(52)), "start": [0] * 52, "stop": [len(t) for t in texts], "bytes": texts})
+    monkeypatch.setattr(repeats, "repeated_starts", lambda data, offsets: indexed.append(len(offsets) - 1) or starts(data, offsets))
+    found = pa.Table.from_batches(repeats._index_rows(iter([batch]))).to_pylist()
+    assert {(r["ref"], r["start"], r["stop"]) for r in found} == {(7, 0, 260), (50, 1, 231), (51, 0, 240)}
+    assert indexed == [3]
+    assert [len(b) for b in repeats._index_rows(iter([batch.slice(10, 20)]))] == [0]
+
+
 def test_similar_documents_equal_brute_force(docs):
     sets = []
     for text in TEXTS:
@@ -88,7 +103,7 @@ def test_links_of_near_copies_equal_brute_force(spark, monkeypatch):
     assert 0 < len({w for w in want if w}) and min(want[:40]) < 44
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for size in (512, 9):
-        monkeypatch.setattr(jaccard_join, "BLOCK_SETS", size)
+        monkeypatch.setattr(set_blocks, "BLOCK_SETS", size)
         rows = by_id(jaccard_join.similar_documents(docs))
         assert [rows[i].n_links for i in range(len(texts))] == want
 
