@@ -107,6 +107,9 @@ def test_master_stream_applies_exports_one_by_one(spark, scratch):
     got = customer_master_stream(spark, f"{scratch}/landing/*", store)
     want = masters.customer_master(df).select(*masters.MASTER_COLUMNS)
     assert as_set(got) == as_set(want)
-    assert len(store.versions("customer_master")) == len({r[-2] for r in ROWS})
+    batches = store.published_batches("customer_master")
+    assert len(batches) == len({r[-2] for r in ROWS})
+    brought = [df.filter(df.export_file == name).select("customer_id").dropna().distinct().count() for name in {r[-2] for r in ROWS}]
+    assert sorted(spark.read.parquet(path).count() for path in batches.values()) == sorted(brought)
     again = customer_master_stream(spark, f"{scratch}/landing/*", store)
     assert as_set(again) == as_set(want)
