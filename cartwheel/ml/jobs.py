@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.ml import prep, train
-from cartwheel.sources.store import TableStore
+from cartwheel.sources.store import TableStore, written
 
 # The latest run and the contents of the features that it was trained on.
 _latest: tuple[tuple, train.TrainingRun] | None = None
@@ -24,6 +24,11 @@ def _contents(features: DataFrame) -> tuple:
     return tuple(features.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, written once: training reads it several times."""
+    return written(prep.features_frame(spark, data_dir), "customer-features")
+
+
 def _new_run(spark: SparkSession, features: DataFrame, store: TableStore) -> train.TrainingRun:
     global _latest
     contents = _contents(features)
@@ -33,7 +38,7 @@ def _new_run(spark: SparkSession, features: DataFrame, store: TableStore) -> tra
 
 
 def _run(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> train.TrainingRun:
-    features = prep.features_frame(spark, data_dir)
+    features = _features(spark, data_dir)
     if _latest is not None and _latest[0] == _contents(features):
         return _latest[1]
     return _new_run(spark, features, store or TableStore.for_run(spark))
