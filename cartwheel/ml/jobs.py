@@ -105,7 +105,7 @@ RUN_SCHEMA = ("run_id STRING, training_rows BIGINT, test_rows BIGINT, cv_roc_auc
 
 def churn_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_run(spark)
-    out = train.training_job(spark, prep.features_frame(spark, data_dir), store)
+    out = train.training_job(spark, _features(spark, data_dir), store)
     cols = [c.split()[0] for c in RUN_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(out[c] for c in cols)], RUN_SCHEMA)
 
