@@ -76,7 +76,7 @@ def churn_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def training_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_run(spark)
-    run = _new_run(spark, prep.features_frame(spark, data_dir), store)
+    run = _new_run(spark, _features(spark, data_dir), store)
     cv = train.run_cross_validation(run)
     rows = train.run_log_rows(run, cv, train.evaluate(run), train.importances(run.model))
     return train.append_run_log(spark, store, rows)

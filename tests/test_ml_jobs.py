@@ -20,6 +20,7 @@ def test_training_and_cross_validation_fit_anew_on_equal_features(monkeypatch):
 @pytest.mark.parametrize("job, step", [
     ("churn_feature_importance_job", "train_run"),
     ("churn_model_training_job", "training_job"),
+    ("training_run_log_job", "train_run"),
 ])
 def test_training_reads_the_feature_table_from_one_written_copy(monkeypatch, job, step):
     for name in ("train", "prep", "TableStore"):
