@@ -45,12 +45,12 @@ def _run(spark: SparkSession, data_dir: str, store: TableStore | None = None) ->
 
 
 def churn_gbt_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _new_run(spark, prep.features_frame(spark, data_dir), TableStore.for_run(spark))
+    run = _new_run(spark, _features(spark, data_dir), TableStore.for_run(spark))
     return train.train_summary(spark, run)
 
 
 def churn_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _new_run(spark, prep.features_frame(spark, data_dir), TableStore.for_run(spark))
+    run = _new_run(spark, _features(spark, data_dir), TableStore.for_run(spark))
     cv = train.run_cross_validation(run)
     return spark.createDataFrame(cv, "fold INT, validation_rows BIGINT, roc_auc DOUBLE")
 
