@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cartwheel.operators import layout
 from cartwheel.operators.layout import cluster_by, compact, file_ranges, spread_for_write
 from cartwheel.sources.store import TableStore
 from cartwheel.streaming.jobs import EventTable
@@ -109,3 +110,11 @@ def test_rows_without_partition_value_are_kept_and_spread(spark, scratch):
     spread = spread_for_write(rows, ["day"], 100)
     assert spread.count() == 3000
     assert spread.where("day is null").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_only_partitions_of_several_files_are_numbered(spark, scratch, monkeypatch):
+    numbered, positions = [], layout._positions
+    monkeypatch.setattr(layout, "_positions", lambda df, group: numbered.append(df.count()) or positions(df, group))
+    compact(_rows(spark, 700), f"{scratch}/compacted", ["d"], target_rows=400)
+    assert numbered == [600]
+    assert _multiset(spark.read.parquet(f"{scratch}/compacted").select("k", "d", "v")) == _multiset(_rows(spark, 700))
