@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import layout
 from cartwheel.operators.layout import cluster_by, compact, file_ranges, spread_for_write
 from cartwheel.sources.store import TableStore
+from cartwheel.streaming import jobs
 from cartwheel.streaming.jobs import EventTable
 from cartwheel.operators.governance import SchemaChangeRejected
 
@@ -118,3 +119,10 @@ def test_only_partitions_of_several_files_are_numbered(spark, scratch, monkeypat
     compact(_rows(spark, 700), f"{scratch}/compacted", ["d"], target_rows=400)
     assert numbered == [600]
     assert _multiset(spark.read.parquet(f"{scratch}/compacted").select("k", "d", "v")) == _multiset(_rows(spark, 700))
+
+
+def test_clustering_reads_clean_events_from_a_written_copy(spark, small_dir, monkeypatch):
+    files, cluster = [], jobs.cluster_by
+    monkeypatch.setattr(jobs, "cluster_by", lambda df, *args: files.extend(df.inputFiles()) or cluster(df, *args))
+    jobs.cluster_events_layout_job(spark, small_dir)
+    assert files and all("/clean-events-" in f for f in files)
