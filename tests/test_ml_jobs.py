@@ -22,6 +22,7 @@ def test_training_and_cross_validation_fit_anew_on_equal_features(monkeypatch):
     ("churn_model_training_job", "training_job"),
     ("training_run_log_job", "train_run"),
     ("churn_cross_validation_job", "train_run"),
+    ("model_version_register_job", "train_run"),
 ])
 def test_training_reads_the_feature_table_from_one_written_copy(monkeypatch, job, step):
     for name in ("train", "prep", "TableStore"):
