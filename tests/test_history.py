@@ -147,6 +147,17 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(map(tuple, history_stream.read_history(spark, store).collect())) == first
 
 
+def test_history_of_one_batch_is_read_without_a_shuffle(spark, scratch, capsys):
+    store = TableStore(spark, f"{scratch}/store")
+    for batch, moves in enumerate(("a", "b")):
+        history_stream.apply_changes(spark, store, spark.createDataFrame(
+            [change("INSERT", "o", 1), change("UPDATE", "o", 2 + batch, moves)], SCHEMA), batch)
+        rows = history_stream.read_history(spark, store)
+        rows.explain()
+        assert ("Exchange" in capsys.readouterr().out) == (batch > 0)
+        assert rows.columns == history_stream.HISTORY_COLUMNS and rows.count() == 2 + batch
+
+
 def test_no_version_spans_a_truncate(spark, data_dir):
     from cartwheel.sources import tables
     changes = tables.order_changes(spark, data_dir)
