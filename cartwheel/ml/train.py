@@ -14,12 +14,13 @@ import json
 import statistics
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.ml import prep, stats
@@ -102,20 +103,36 @@ def auc_of(scored: DataFrame) -> float | None:
     return stats.roc_auc(scored, "probability", prep.LABEL)[2]
 
 
-def cross_validate(train: DataFrame, settings: GbtSettings = GbtSettings(),
-                   folds: int = prep.FOLDS, parallelism: int = prep.FOLDS) -> list[tuple[int, int, float]]:
-    """(fold, validation rows, ROC AUC) of fits on the other folds, preparation refitted."""
+def first_trees(model: PipelineModel, trees: int) -> PipelineModel:
+    """The model that a fit with fewer trees gives: each tree depends only on those before it."""
+    gbt = model.stages[-1]
+    fewer = GBTClassificationModel(JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.GBTClassificationModel", gbt.uid,
+        gbt._java_obj.trees()[:trees], gbt._java_obj.treeWeights()[:trees]))
+    return PipelineModel([*model.stages[:-1], fewer])
+
+
+def cross_validate_sizes(train: DataFrame, settings: GbtSettings, sizes: list[int], folds: int = prep.FOLDS,
+                         parallelism: int = prep.FOLDS) -> dict[int, list[tuple[int, int, float]]]:
+    """Cross-validation for several numbers of trees, with one fit for each fold."""
     dealt = sized(prep.stratified_folds(train, folds)).cache()
 
     def one(k: int):
-        model = fit(dealt.filter(F.col("fold") != k).drop("fold"), settings)
+        model = fit(dealt.filter(F.col("fold") != k).drop("fold"), replace(settings, trees=max(sizes)))
         held = dealt.filter(F.col("fold") == k).drop("fold")
-        return k, held.count(), auc_of(score(model, held))
+        rows = held.count()
+        return {n: (k, rows, auc_of(score(model if n == max(sizes) else first_trees(model, n), held))) for n in sizes}
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(one, range(1, folds + 1)))
     dealt.unpersist()
-    return sorted(results)
+    return {n: sorted(result[n] for result in results) for n in sizes}
+
+
+def cross_validate(train: DataFrame, settings: GbtSettings = GbtSettings(),
+                   folds: int = prep.FOLDS, parallelism: int = prep.FOLDS) -> list[tuple[int, int, float]]:
+    """(fold, validation rows, ROC AUC) of fits on the other folds, preparation refitted."""
+    return cross_validate_sizes(train, settings, [settings.trees], folds, parallelism)[settings.trees]
 
 
 def importances(model: PipelineModel) -> list[tuple[str, float]]:
@@ -300,14 +317,18 @@ def training_job(spark: SparkSession, features: DataFrame, store: TableStore,
 
 def select_baseline(run: TrainingRun, grid=((50, 3), (50, 5), (200, 3), (200, 5)),
                     parallelism: int = 4) -> list[tuple[int, int, float]]:
-    """Mean cross-validated AUC of each (trees, depth) candidate on a run's training part."""
-    def one(candidate):
-        trees, depth = candidate
-        settings = GbtSettings(trees=trees, depth=depth, rate=run.settings.rate,
-                               subsample=run.settings.subsample, min_split=run.settings.min_split,
-                               seed=run.settings.seed)
-        cv = run_cross_validation(run, settings)
-        return trees, depth, statistics.fmean(a for _, _, a in cv)
+    """Mean cross-validated AUC of each (trees, depth) candidate on a run's training part.
+
+    Candidates of one depth share their fits, as the smaller ones are the first trees of the largest.
+    """
+    candidates = [replace(run.settings, trees=trees, depth=depth) for trees, depth in grid]
+
+    def validate(depth: int) -> None:
+        missing = [s for s in candidates if s.depth == depth and s not in run.validated]
+        if missing:
+            found = cross_validate_sizes(run.split.filter(F.col("split") == "train"), missing[0], [s.trees for s in missing])
+            run.validated.update({s: found[s.trees] for s in missing})
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(one, grid))
+        list(pool.map(validate, {s.depth for s in candidates}))
+    return [(s.trees, s.depth, statistics.fmean(a for _, _, a in run.validated[s])) for s in candidates]

@@ -184,3 +184,20 @@ def test_step_jobs_train_again_when_values_change(spark, scratch, monkeypatch):
     store = TableStore(spark, f"{scratch}/store")
     first, same, changed = (jobs._run(spark, "", store) for _ in range(3))
     assert first is same and changed is not first
+
+
+def test_candidates_of_one_depth_share_their_fits(spark, monkeypatch):
+    df = _labelled(spark, 300)
+    df = df.withColumns({c: F.lit(None).cast("double") for c in prep.NUMERIC if c not in df.columns})
+    df = prep.labelled(df).withColumn("split", F.lit("train")).coalesce(1).cache()
+    long, short = (train.fit(df, train.GbtSettings(trees=n, depth=2)) for n in (6, 3))
+    cut = train.first_trees(long, 3)
+    values = [[r.probability for r in train.score(m, df).orderBy("customer_id").collect()] for m in (cut, short, long)]
+    assert values[0] == values[1] != values[2]
+
+    fits, fit = [], train.fit
+    monkeypatch.setattr(train, "fit", lambda rows, settings: fits.append(settings) or fit(rows, settings))
+    run = train.TrainingRun("a", long, "", df, 300, 0, train.GbtSettings(trees=6, depth=2))
+    found = train.select_baseline(run, ((2, 1), (4, 1), (4, 2)))
+    assert [r[:2] for r in found] == [(2, 1), (4, 1), (4, 2)] and all(0 <= r[2] <= 1 for r in found)
+    assert sorted((s.trees, s.depth) for s in fits) == [(4, 1)] * 5 + [(4, 2)] * 5
