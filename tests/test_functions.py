@@ -173,6 +173,18 @@ def test_first_delivery_does_not_depend_on_row_order(spark):
     assert got == {key: min(row[1:] for row in rows if row[0] == key) for key in {row[0] for row in rows}}
 
 
+def test_event_actions_are_the_leading_columns_of_clean_events(spark):
+    rng = random.Random(8)
+    rows = [(f"e{rng.randrange(40)}" if rng.random() < 0.9 else None, rng.choice(["view", "click", "View", None]), rng.choice(["c1", None]),
+             rng.choice(["s1", "s2"]), rng.choice(["2024-05-01T10:00:00Z", "soon", None]), rng.random(), "5", rng.choice("pq"), "ua", None,
+             f"f{rng.randrange(2)}", dt.datetime(2024, 5, rng.randrange(1, 3))) for _ in range(400)]
+    landed = spark.createDataFrame(rows, ", ".join(f"{c} {'double' if c == 'event_value' else 'string'}" for c in silver.EVENT_FIELDS)
+                                   + ", landing_file string, landed_at timestamp").repartition(4)
+    want = silver.clean_events(landed)[0].select(*silver.ACTION_FIELDS).collect()
+    got = silver.clean_event_actions(landed).collect()
+    assert 0 < len(got) < 40 and sorted(map(repr, got)) == sorted(map(repr, want))
+
+
 def test_event_types_count_only_as_written(spark):
     spellings = [change(t) for t in silver.EVENT_TYPES for change in (str, str.title, lambda x: f"{x} ", lambda x: x[:-1])]
     df = spark.createDataFrame([(t,) for t in [*spellings, "", None]], "event_type string")

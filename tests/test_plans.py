@@ -58,3 +58,10 @@ def test_customer_rollups_are_aggregated_before_the_join(spark, small_dir):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join LeftOuter")
     assert join_at >= 0 and "Aggregate" in optimized[join_at:]
+
+
+def test_customer_profiles_deduplicate_events_without_their_wide_columns(spark, small_dir):
+    text = plan_text(gold.customer_360_frame(spark, small_dir))
+    scans = "\n".join(line for line in text.splitlines() if "ReadSchema" in line)
+    assert "session_id" in scans
+    assert not any(c in scans for c in ("page_url", "user_agent", "session_duration_seconds"))
