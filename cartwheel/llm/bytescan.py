@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 20
+#: Texts are cut into sets of runs in blocks of about so many bytes, whose arrays stay in a core's cache.
+SET_BLOCK = 1 << 17
 BASE = 0x9E3779B97F4A7C15 | 1
 
 ASCII_WHITESPACE = b"\t\n\x0b\x0c\r "
@@ -128,16 +130,17 @@ def shingle_sets(column: pa.Array, in_word: np.ndarray, width: int) -> Iterator[
     data, offsets = text_bytes(column)
     i = 0
     while i < len(column):
-        last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BLOCK, "right")) - 1)
+        last = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SET_BLOCK, "right")) - 1)
         block = lower_ascii(data[offsets[i] : offsets[last]])
         starts, ends, first = word_spans(block, offsets[i : last + 1] - offsets[i], in_word)
         runs, begin = shingle_hashes(span_hashes(block, starts, ends), first, width)
-        owner = np.repeat(np.arange(last - i), np.diff(begin))
-        order = np.lexsort((runs, owner))
-        runs, owner = runs[order], owner[order]
-        new = np.ones(len(runs), bool)
-        new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
-        yield runs[new], np.searchsorted(owner[new], np.arange(last - i + 1))
+        cuts = begin.tolist()
+        for start, end in zip(cuts, cuts[1:]):
+            runs[start:end].sort()
+        new = np.ones(len(runs) + 1, bool)
+        new[1:-1] = runs[1:] != runs[:-1]
+        new[begin] = True
+        yield runs[new[:-1]], np.concatenate([[0], np.cumsum(new[:-1])])[begin]
         i = last
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import (
-    chat_format, decontaminate, fingerprints, jaccard_join, license_scan, packing, quality, repeats, set_blocks, sharding,
+    bytescan, chat_format, decontaminate, fingerprints, jaccard_join, license_scan, packing, quality, repeats, set_blocks, sharding,
     url_filter)
 from cartwheel.llm.tokens import load_encoder
 
@@ -88,6 +88,20 @@ def test_similar_documents_equal_brute_force(docs):
         (len(s), label[i]) for i, s in enumerate(sets)]
 
 
+def test_run_sets_do_not_depend_on_how_texts_are_cut_into_blocks(monkeypatch):
+    in_word = ~bytescan.byte_class(bytescan.ASCII_WHITESPACE)
+    texts = [*TEXTS, "", "la " * 9, "A b a B a b a b"]
+    found = []
+    for size in (1 << 17, 1, 700):
+        monkeypatch.setattr(bytescan, "SET_BLOCK", size)
+        blocks = list(bytescan.shingle_sets(pa.array(texts), in_word, 3))
+        assert len(blocks) == 1 or size < 1 << 17
+        found.append([runs[a:b].tolist() for runs, first in blocks for a, b in zip(first, first[1:])])
+    words = [(t or "").translate({k: k + 32 for k in range(65, 91)}).split() for t in texts]
+    assert [len(s) for s in found[0]] == [len({tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))}) if w else 0 for w in words]
+    assert all(s == sorted(set(s)) for s in found[0]) and found[0] == found[1] == found[2]
+
+
 def test_links_of_near_copies_equal_brute_force(spark, monkeypatch):
     rng, base = random.Random(3), [f"v{k}" for k in range(150)]
     texts = []
